@@ -13,7 +13,7 @@ def is_iso_date(text: str | Column) -> Column:
     """True for `yyyy-MM-dd` text naming a real Gregorian date; NULL input gives false."""
     t = F.col(text) if isinstance(text, str) else text
     shaped = F.coalesce(t.rlike(ISO_DATE_SHAPE), F.lit(False))
-    return shaped & F.coalesce(F.try_to_date(t, F.lit("yyyy-MM-dd")).isNotNull(), F.lit(False))
+    return shaped & F.coalesce(F.try_to_date(t, "yyyy-MM-dd").isNotNull(), F.lit(False))
 
 
 def is_clock_time(text: str | Column) -> Column:

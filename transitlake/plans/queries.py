@@ -9,13 +9,20 @@ they stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from transitlake.operators import analytics, profiling, quality, sampling
 from transitlake.operators import clean as clean_ops
 from transitlake.operators import marts as mart_ops
 from transitlake.operators import star as star_ops
 from transitlake.plans import layers
 from transitlake.plans.workspace import new_folder
-from transitlake.sources.tables import read_source
+from transitlake.schema import MEASURES
+from transitlake.sources import csv_files, deliveries, stores
+from transitlake.sources.tables import read_source, write_table
+
+# The delivered tables of one extract.
+DELIVERED_TABLES = ("stop_events", "feed_files", "feed_lines", "stop_observations", "stops")
 
 
 def stop_events(spark: SparkSession, root: str) -> DataFrame:
@@ -144,3 +151,302 @@ def refresh_ridership_layers(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh through every layer; report each stored table's row count."""
     folder = new_folder(spark, "refresh")
     return layers.row_counts(spark, layers.refresh_layers(spark, stop_events(spark, root), folder))
+
+
+# Raw layer profiling and quality -----------------------------------------------------
+
+
+def _tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
+    return {n: read_source(spark, root, n) for n in names}
+
+
+def profile_raw_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Save the raw profile report as JSON and return it."""
+    report = profiling.profile_raw(stop_events(spark, root))
+    path = new_folder(spark, "profile-raw")
+    profiling.write_report(report, path)
+    return spark.read.schema(report.schema).json(path)
+
+
+def profile_clean_layer(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profile_clean(clean_layer(spark, root))
+
+
+def profile_star_layer(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.star_profile(star_schema(spark, root))
+
+
+def describe_tables(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.describe_tables(_tables(spark, root, list(DELIVERED_TABLES)))
+
+
+def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.distinct_counts(stop_events(spark, root))
+
+
+def column_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.column_completeness(stop_events(spark, root))
+
+
+def null_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.null_ranking(clean_layer(spark, root))
+
+
+def rows_with_null_measures(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.rows_with_nulls(clean_layer(spark, root)).select(
+        "Business_Date", "Train_Number", "Mode", "Stop_Sequence_Number", "Station_Name", *MEASURES
+    )
+
+
+def out_of_bounds_stations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.out_of_bounds_stations(stop_events(spark, root))
+
+
+def weekday_mismatch_dates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.weekday_mismatch_dates(stop_events(spark, root))
+
+
+def negative_measure_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.negative_rows(stop_events(spark, root))
+
+
+def range_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.range_check(stop_events(spark, root))
+
+
+def bucket_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bucket_check(clean_layer(spark, root))
+
+
+def boardings_sigma_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sigma_outliers(stop_events(spark, root))
+
+
+def reconcile_clean_with_raw(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reconcile(stop_events(spark, root), clean_layer(spark, root))
+
+
+def time_regressions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.time_regressions(clean_layer(spark, root))
+
+
+def station_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.station_attribute_conflicts(stop_events(spark, root))
+
+
+def duplicate_stop_events(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_rows(stop_events(spark, root))
+
+
+def trip_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.trip_completeness(stop_events(spark, root))
+
+
+def fill_group_by_rule_raw(spark: SparkSession, root: str) -> DataFrame:
+    """The named-line group rule alone on raw rows of that line: rows per (group before, group after)."""
+    raw = stop_events(spark, root).where(F.col("Line_Name") == "Stony Point")
+    before = raw.select("Line_Name", F.col("Group").alias("Group_Before"), "Group")
+    after = clean_ops.fill_by_rule(before)
+    return after.groupBy("Line_Name", "Group_Before", F.col("Group").alias("Group_After")).agg(
+        F.count(F.lit(1)).alias("Rows")
+    )
+
+
+# Star schema checks ------------------------------------------------------------------
+
+
+def orphan_station_keys(spark: SparkSession, root: str) -> DataFrame:
+    star = star_schema(spark, root)
+    return star_ops.orphan_keys(star["fact_train"], star["dim_station"], "Station_Key", "Station_Key")
+
+
+def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.integrity_report(star_schema(spark, root))
+
+
+# Manual counts -----------------------------------------------------------------------
+
+
+def stop_observations(spark: SparkSession, root: str) -> DataFrame:
+    return read_source(spark, root, "stop_observations")
+
+
+def valid_dates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.valid_dates(stop_observations(spark, root))
+
+
+def valid_times(spark: SparkSession, root: str) -> DataFrame:
+    return quality.valid_times(stop_observations(spark, root))
+
+
+def allowed_directions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.allowed_directions(stop_observations(spark, root))
+
+
+def line_group_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return quality.line_group_agreement(stop_observations(spark, root))
+
+
+def morning_flow_rule(spark: SparkSession, root: str) -> DataFrame:
+    return quality.morning_flow_rule(stop_observations(spark, root))
+
+
+def evening_flow_rule(spark: SparkSession, root: str) -> DataFrame:
+    return quality.evening_flow_rule(stop_observations(spark, root))
+
+
+def required_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.required_completeness(stop_observations(spark, root))
+
+
+def record_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.record_completeness(stop_observations(spark, root))
+
+
+def validity_rates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validity_rates(stop_observations(spark, root))
+
+
+def stop_id_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.stop_id_name_conflicts(stop_observations(spark, root))
+
+
+def observation_quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Save the rule results as a JSON report and return them."""
+    report = quality.observation_quality_suite(stop_observations(spark, root))
+    path = new_folder(spark, "observation-rules")
+    profiling.write_report(report, path)
+    return spark.read.schema(report.schema).json(path)
+
+
+# Analytics ---------------------------------------------------------------------------
+
+
+def busiest_stations_top10(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.busiest_stations(clean_layer(spark, root), 10)
+
+
+def station_bucket_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.station_bucket_profile(clean_layer(spark, root))
+
+
+def monthly_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_line_totals(clean_layer(spark, root))
+
+
+def station_adjacency(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.station_adjacency(stop_events(spark, root))
+
+
+def approx_distinct_trains_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_trains(stop_events(spark, root))
+
+
+def approx_departure_load_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_load_quantiles(clean_layer(spark, root))
+
+
+# Samples and previews ----------------------------------------------------------------
+
+SAMPLE_COLUMNS = [
+    "Business_Date",
+    "Train_Number",
+    "Station_Name",
+    "Stop_Sequence_Number",
+    "Arrival_Time_Scheduled",
+    "Passenger_Boardings",
+]
+
+
+def sample_stop_events(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded 50-row sample of raw stop events, exported as headed CSV and as Parquet, read back sorted."""
+    sample = sampling.sample_rows(stop_events(spark, root), n=50, seed=42)
+    folder = new_folder(spark, "sample")
+    csv_files.write_csv(sample, f"{folder}/csv")
+    write_table(sample, f"{folder}/parquet")
+    stored = spark.read.parquet(f"{folder}/parquet")
+    order = [F.col("Business_Date").asc_nulls_first(), F.col("Arrival_Time_Scheduled").asc_nulls_first()]
+    return stored.orderBy(*order).select(*SAMPLE_COLUMNS)
+
+
+def sample_fraction_fact(spark: SparkSession, root: str) -> DataFrame:
+    fact = star_ops.fact_train(clean_layer(spark, root))
+    return sampling.sample_fraction(fact, fraction=0.001, cap=100, seed=42).select(
+        "Fact_ID", "Date_Key", "Stop_Sequence_Number", "Passenger_Boardings", "Passenger_Departure_Load"
+    )
+
+
+PREVIEW_ORDER = [
+    "Business_Date",
+    "Mode",
+    "Train_Number",
+    "Stop_Sequence_Number",
+    "Station_Name",
+    "Departure_Time_Scheduled",
+    *MEASURES,
+]
+
+
+def ordered_stop_events_preview(spark: SparkSession, root: str) -> DataFrame:
+    clean = clean_layer(spark, root).select(*PREVIEW_ORDER)
+    return sampling.ordered_rows(clean, PREVIEW_ORDER, n=50, rank="Rank")
+
+
+# Deliveries --------------------------------------------------------------------------
+
+
+def feed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The delivered files and their lines."""
+    return read_source(spark, root, "feed_files"), read_source(spark, root, "feed_lines")
+
+
+def land_raw_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Land every accepted file as delivered, store its records as the raw table, and return that table."""
+    files, lines = feed(spark, root)
+    folder = new_folder(spark, "landing")
+    stores.land_files(lines, files, f"{folder}/files")
+    write_table(deliveries.land_records(lines, files), f"{folder}/raw")
+    return spark.read.parquet(f"{folder}/raw")
+
+
+def read_csv_tolerant(spark: SparkSession, root: str) -> DataFrame:
+    """Type the csv records, write corrupt ones to a quarantine table, and return every typed record."""
+    files, lines = feed(spark, root)
+    csv = files.where(deliveries.delivery_format() == "csv")
+    typed = deliveries.type_records(deliveries.land_records(lines, csv))
+    folder = new_folder(spark, "tolerant")
+    write_table(typed, f"{folder}/typed")
+    stored = spark.read.parquet(f"{folder}/typed")
+    write_table(deliveries.quarantine(stored), f"{folder}/quarantine")
+    return stored.select(
+        "file_id",
+        "line_number",
+        "Corrupt_Record",
+        "Business_Date",
+        "Train_Number",
+        "Mode",
+        "Station_Name",
+        "Station_Latitude",
+        "Station_Chainage",
+        "Stop_Sequence_Number",
+        "Arrival_Time_Scheduled",
+        *MEASURES,
+    )
+
+
+def current_stop_events_from_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert every delivered record into a stored current table and return the table."""
+    files, lines = feed(spark, root)
+    typed = deliveries.type_records(deliveries.land_records(lines, files))
+    folder = new_folder(spark, "current")
+    return stores.upsert_current(spark, f"{folder}/table", f"{folder}/staging", typed, files)
+
+
+def declared_rows_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    files, lines = feed(spark, root)
+    return deliveries.reconcile_declared(files, deliveries.land_records(lines, files))
+
+
+def feed_restatements(spark: SparkSession, root: str) -> DataFrame:
+    files, lines = feed(spark, root)
+    return deliveries.restatements(deliveries.land_records(lines, files), files)

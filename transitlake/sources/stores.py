@@ -1,0 +1,75 @@
+"""Stored tables that jobs update in place: the landing folder and the current stop-event table.
+
+There is no transactional table format here, so every update is built to be safe to
+repeat: writes are keyed by something the rerun reproduces (a batch id, a business
+date), and the merge they apply is idempotent and independent of order.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from transitlake.sources.deliveries import accepted_files, current_view, merge_current
+
+
+def try_read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at `path`, or None when nothing has been stored there yet."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def land_files(lines: DataFrame, files: DataFrame, folder: str) -> None:
+    """Write each accepted delivered file's lines, in line order, under `<folder>/file_id=<id>/`.
+
+    Range partitioning on (file_id, line_number) splits a large file across several tasks;
+    each task writes an ordered part, and the parts of a folder in name order are the
+    file as delivered. Files of other formats are rejected and not landed.
+    """
+    accepted = accepted_files(files).select("file_id")
+    (
+        lines.join(accepted, "file_id", "left_semi")
+        .repartitionByRange("file_id", "line_number")
+        .sortWithinPartitions("file_id", "line_number")
+        .select("file_id", "line")
+        .write.mode("overwrite")
+        .partitionBy("file_id")
+        .text(folder)
+    )
+
+
+def upsert_current(spark: SparkSession, table: str, staging: str, records: DataFrame, files: DataFrame) -> DataFrame:
+    """Upsert typed delivery records into the current table at `table`, partitioned by business date.
+
+    Only the dates the records touch are read and rewritten (dynamic partition
+    overwrite), so an update costs the size of its dates, not of the table; a rebalance on
+    the date lets adaptive execution split a busy date over several tasks. The merged
+    dates are first written to `staging`, so the table is never overwritten by a plan
+    that reads it. The merge keeps the latest delivery per stop on a total order, so
+    rerunning an update, or one interrupted half way, leaves the same table.
+    """
+    incoming = records.where(F.col("Corrupt_Record").isNull() & F.col("Business_Date").isNotNull())
+    existing = try_read(spark, table)
+    touched = incoming.select("Business_Date").distinct()
+    current = None if existing is None else existing.join(touched, "Business_Date", "left_semi")
+    merged = merge_current(current, incoming, files)
+    merged.write.mode("overwrite").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .hint("rebalance", "Business_Date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("Business_Date")
+        .parquet(table)
+    )
+    return current_table(spark, table)
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored current table in its published columns."""
+    return current_view(spark.read.parquet(table))
