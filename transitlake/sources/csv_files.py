@@ -57,5 +57,15 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Save rows as headed CSV, replacing any earlier export; NULL is an empty field."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Save rows as headed CSV, replacing any earlier export; NULL is an empty field.
+
+    Spark's CSV writer trims leading and trailing blanks of text values by default; this
+    export keeps every value as it is, so reading it back gives the same rows.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
