@@ -281,3 +281,33 @@ def test_latest_per_stop_and_incremental_merge(spark):
     assert as_map(step) == expect
     again = deliveries.latest_per_stop(step.select(*records[0].__fields__).unionByName(spark.createDataFrame(records)))
     assert as_map(again) == expect
+
+
+def test_integrity_report_counts_distinct_orphans(spark):
+    fact_rows = [(20240304, 1, 10, 30), (20240304, 2, 10, 60), (20240305, None, 11, 90), (None, 2, 12, 90), (20240306, 3, 12, 30)]
+    fact = spark.createDataFrame(
+        fact_rows, "Date_Key int, Station_Key long, Arrival_Time_Bucket_Key int, Departure_Time_Bucket_Key int"
+    )
+    star = {
+        "fact_train": fact,
+        "dim_date": spark.createDataFrame([(20240304,), (20240305,)], "Date_Key int"),
+        "dim_station": spark.createDataFrame([(1,), (2,), (2,), (None,)], "Station_Key long"),
+        "dim_time_bucket": spark.createDataFrame([(10,), (30,), (60,)], "Time_Bucket_Key int"),
+    }
+    keys = [
+        ("Date_Key", "dim_date", "Date_Key"),
+        ("Station_Key", "dim_station", "Station_Key"),
+        ("Line_Key", "dim_line", "Line_Key"),
+        ("Arrival_Time_Bucket_Key", "dim_time_bucket", "Time_Bucket_Key"),
+        ("Departure_Time_Bucket_Key", "dim_time_bucket", "Time_Bucket_Key"),
+    ]
+    got = [tuple(r) for r in quality.integrity_report(star, keys).collect()]
+    position = {"Date_Key": 0, "Station_Key": 1, "Arrival_Time_Bucket_Key": 2, "Departure_Time_Bucket_Key": 3}
+    expect = []
+    for fk, dim, pk in keys:
+        if fk not in position:
+            continue
+        known = {r[0] for r in star[dim].collect() if r[0] is not None}
+        used = {r[position[fk]] for r in fact_rows}
+        expect.append((fk, dim, sum(1 for v in used if v is None or v not in known)))
+    assert got == expect

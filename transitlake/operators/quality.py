@@ -441,16 +441,31 @@ FOREIGN_KEYS = [
 
 
 def integrity_report(star: Mapping[str, DataFrame], keys: Iterable[tuple[str, str, str]] = FOREIGN_KEYS) -> DataFrame:
-    """Distinct orphan values per foreign key of the fact; zero counts kept, keys absent from the fact skipped."""
+    """Distinct orphan values per foreign key of the fact; zero counts kept, keys absent from the fact skipped.
+
+    The fact is read once: its foreign keys are unpivoted to (Foreign_Key, value) pairs
+    and made distinct in one aggregation. Each dimension contributes its key values
+    under every foreign key that refers to it, and one anti join on the pair finds the
+    orphans. The dimensions are small, so adaptive execution broadcasts that side.
+    """
     fact = star["fact_train"]
-    parts = [
-        orphan_count(fact, star[dim], fk, pk).select(
-            F.lit(fk).alias("Foreign_Key"), F.lit(dim).alias("Dimension"), "Orphans"
-        )
-        for fk, dim, pk in keys
-        if fk in fact.columns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = [(fk, dim, pk) for fk, dim, pk in keys if fk in fact.columns]
+    pairs = F.array(*[F.struct(F.lit(fk).alias("Foreign_Key"), F.col(fk).cast("long").alias("v")) for fk, _, _ in keys])
+    used = fact.select(F.explode(pairs).alias("p")).select("p.*").distinct()
+    known = None
+    for fk, dim, pk in keys:
+        part = star[dim].select(F.lit(fk).alias("Foreign_Key"), F.col(pk).cast("long").alias("v"))
+        known = part if known is None else known.unionByName(part)
+    orphans = (
+        used.join(known.where(F.col("v").isNotNull()), ["Foreign_Key", "v"], "left_anti")
+        .groupBy("Foreign_Key")
+        .agg(F.count(F.lit(1)).cast("long").alias("Orphans"))
+    )
+    listed = fact.sparkSession.createDataFrame(
+        [(i, fk, dim) for i, (fk, dim, _) in enumerate(keys)], "Position int, Foreign_Key string, Dimension string"
+    )
+    return (
+        listed.join(orphans, "Foreign_Key", "left")
+        .orderBy("Position")
+        .select("Foreign_Key", "Dimension", F.coalesce(F.col("Orphans"), F.lit(0).cast("long")).alias("Orphans"))
+    )
