@@ -435,10 +435,15 @@ def read_csv_tolerant(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_stop_events_from_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert every delivered record into a stored current table and return the table."""
+    """Upsert every delivered record into a stored current table and return the table.
+
+    The typed records are stored first and the merge reads them back: the merge filters on
+    the parsed fields, and over the lazy parse every such filter would repeat the parse.
+    """
     files, lines = feed(spark, root)
-    typed = deliveries.type_records(deliveries.land_records(lines, files))
     folder = new_folder(spark, "current")
+    write_table(deliveries.type_records(deliveries.land_records(lines, files)), f"{folder}/typed")
+    typed = spark.read.parquet(f"{folder}/typed")
     return stores.upsert_current(spark, f"{folder}/table", f"{folder}/staging", typed, files)
 
 

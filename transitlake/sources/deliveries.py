@@ -104,8 +104,14 @@ def land_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     another field count or an unclosed quote is malformed. A json line is one object;
     invalid json is malformed. Malformed records keep `raw_line` and have all fields NULL.
     Columns absent from a file are NULL and extra columns are dropped; repeats stay.
+
+    Parsing costs CPU per line, so when the scan of `lines` yields fewer splits than the
+    cluster has cores, the lines are first spread over all of them.
     """
     accepted = accepted_files(files)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores, "file_id", "line_number")
     text = lines.select("file_id", "line_number", _strip_cr(F.col("line")).alias("raw_line"))
     text = text.join(accepted.select("file_id", "fmt"), "file_id")
     headers = csv_headers(lines, accepted)

@@ -15,6 +15,7 @@ Outputs under `root`:
 - `landed/batch_id=<n>/`: landed records, as `land_records` gives them;
 - `landed_files/batch_id=<n>/`: the file ids each batch landed, so a file seen again
   under the same id is skipped;
+- `typed/batch_id=<n>/`: the batch's records typed, read back by the two outputs below;
 - `daily_parts/batch_id=<n>/`: per-date record counts and boardings of each batch; the
   running totals are their sum, so a record arriving weeks late still adds to its date;
 - `current/`: the current stop-event table, upserted per batch.
@@ -57,7 +58,9 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, files: D
     landed = spark.read.parquet(landed_path)
     landed.select("file_id").distinct().write.mode("overwrite").parquet(f"{root}/landed_files/batch_id={batch_id}")
 
-    typed = type_records(landed)
+    typed_path = f"{root}/typed/batch_id={batch_id}"
+    type_records(landed).write.mode("overwrite").parquet(typed_path)
+    typed = spark.read.parquet(typed_path)
     dated = typed.where(F.col("Corrupt_Record").isNull() & F.col("Business_Date").isNotNull())
     dated.groupBy("Business_Date").agg(
         F.count(F.lit(1)).alias("Records"),
