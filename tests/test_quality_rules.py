@@ -95,3 +95,33 @@ def test_flow_rules(spark):
 
     assert tuple(quality.morning_flow_rule(_obs(spark)).collect()[0]) == brute(*quality.MORNING, 7, 8)
     assert tuple(quality.evening_flow_rule(_obs(spark)).collect()[0]) == brute(*quality.EVENING, 8, 7)
+
+
+def test_trip_completeness_against_python(spark):
+    from collections import Counter, defaultdict
+
+    schema = "Business_Date string, Train_Number string, Mode string, Stop_Sequence_Number int, Station_Name string"
+    rows = [
+        ("d1", "T1", "Rail", 1, "A"),
+        ("d1", "T1", "Rail", 2, "B"),
+        ("d1", "T1", "Rail", 2, "B"),
+        ("d1", "T1", "Rail", 4, "D"),
+        ("d1", "T2", "Rail", 2, "B"),
+        ("d1", "T2", "Rail", 3, None),
+        ("d1", "T2", "Rail", None, "C"),
+        ("d2", "T1", "Rail", 1, "A"),
+        (None, "T1", "Rail", 1, "A"),
+    ]
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in quality.trip_completeness(spark.createDataFrame(rows, schema)).collect()}
+    trips = defaultdict(list)
+    for r in rows:
+        if all(v is not None for v in r[:3]):
+            trips[r[:3]].append(r)
+    expect = {}
+    for key, trip_rows in trips.items():
+        seqs = {r[3] for r in trip_rows if r[3] is not None}
+        lo, hi = (min(seqs), max(seqs)) if seqs else (None, None)
+        gaps = hi - lo + 1 - len(seqs) if seqs else 0
+        repeats = len(trip_rows) - len(Counter(trip_rows))
+        expect[key] = (len(trip_rows), len(seqs), lo, hi, lo == 1, gaps, repeats)
+    assert got == expect

@@ -184,14 +184,15 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 def trip_completeness(raw: DataFrame, by: Sequence[str] = TRIP) -> DataFrame:
     """Per trip: rows, distinct stops, first and last sequence numbers, first-stop presence, gaps and repeats.
 
-    The rows are hash-partitioned by trip once; counting distinct whole rows and then
-    summarising per trip both reuse that partitioning, so there is a single shuffle.
+    Both steps aggregate on the map side before they shuffle: copies of a whole row are
+    counted where they are read, and each trip's summary combines per-partition parts,
+    so a trip holding a large share of the rows never reaches one task as raw rows.
     """
     present = None
     for c in by:
         t = F.col(c).isNotNull()
         present = t if present is None else present & t
-    trips = raw.where(present).repartition(*by)
+    trips = raw.where(present)
     copies = trips.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
     per_trip = copies.groupBy(*by).agg(
         F.sum("n").cast("long").alias("Stop_Rows"),
