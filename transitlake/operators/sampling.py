@@ -49,8 +49,11 @@ def sample_fraction(df: DataFrame, fraction: float = 0.001, cap: int = 100, seed
 def ordered_rows(df: DataFrame, by: Sequence[str], n: int | None = None, rank: str | None = None) -> DataFrame:
     """Rows sorted ascending by `by`, NULLs first, optionally the first n and a 1-based rank.
 
-    With n the plan is a top-k, not a full sort.
+    With n the plan is a top-k, not a full sort. A rank needs n: it is numbered by one
+    window over the n kept rows, which would otherwise be the whole table in one task.
     """
+    if rank is not None and n is None:
+        raise ValueError("a rank needs n; rank a whole table with a sort and its partition order instead")
     order = [F.col(c).asc_nulls_first() for c in by]
     out = df.orderBy(*order)
     if n is not None:
