@@ -6,14 +6,20 @@ whole text of `documents.parquet`, and return one row per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.llm import fingerprints, language, personal_data, secrets, toxicity
 from transitlake.llm.decontamination import find_contamination
 from transitlake.llm.licenses import license_templates, scan_licenses
 from transitlake.sources.tables import read_source
 
 
+def _remainder(n: int) -> Column:
+    """A document's part of `n`, by the checksum of its id; 1 without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n, F.lit(1))
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how much of it repeats benchmark items, and which items."""
     found = find_contamination(read_source(spark, root, "documents"), read_source(spark, root, "benchmark"))
@@ -43,3 +49,50 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
         labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)).alias("score"),
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its language as its text shows; a quarter of the ids is never learned from."""
+    docs = read_source(spark, root, "documents").select("doc_id", "text", "lang").withColumn("held_out", _remainder(4) == 2)
+    model = language.train(docs.where(~F.col("held_out")))
+    return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its toxicity and offending sentences; a fifth of the ids is never learned from."""
+    docs = read_source(spark, root, "documents").select("doc_id", "text").withColumn("held_out", _remainder(5) == 0)
+    model = toxicity.train(docs.where(~F.col("held_out")), read_source(spark, root, "labels"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"
+    )
+
+
+def _listed(spans: Column | str) -> Column:
+    """Spans as text: kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _span_report(found: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFrame:
+    """Per document, how many spans of each of the plain `kinds`, their digest, and all spans."""
+    found_kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(spans) - F.size(F.array_remove(found_kinds, k))).cast("long").alias(f"n_{k}") for k in kinds]
+    plain = F.filter(spans, lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(spans).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the secrets in it and where they are."""
+    found = secrets.scan_secrets(read_source(spark, root, "documents").select("doc_id", "text"))
+    return _span_report(found, "secrets", ("assign", "access", "hex"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the personal data in it and where it is, disguised or not."""
+    found = personal_data.scan_personal_data(read_source(spark, root, "documents").select("doc_id", "text"))
+    return _span_report(found, "personal_data", ("email", "ip", "card", "phone"))
+
+
+def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its fingerprint, and how like it an edited text and the next text are."""
+    found = fingerprints.compare_with_next(read_source(spark, root, "documents"))
+    return found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
