@@ -6,12 +6,16 @@ whole text of `documents.parquet`, and return one row per document.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import fingerprints, language, personal_data, secrets, toxicity
+from transitlake.llm import fingerprints, language, personal_data, secrets, sentencepiece_tokens, token_store, toxicity
 from transitlake.llm.decontamination import find_contamination
 from transitlake.llm.licenses import license_templates, scan_licenses
+from transitlake.plans.workspace import new_folder
 from transitlake.sources.tables import read_source
 
 
@@ -96,3 +100,23 @@ def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its fingerprint, and how like it an edited text and the next text are."""
     found = fingerprints.compare_with_next(read_source(spark, root, "documents"))
     return found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
+
+
+def _tokenizer_file(name: str) -> Path:
+    """A tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Store all documents' token ids, read them back, and sum up each document's."""
+    folder = new_folder(spark, "token-ids")
+    definition = _tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
+    token_store.write_store(read_source(spark, root, "documents"), folder, definition, end_id=2)
+    return token_store.checksums(token_store.read_store(spark, folder)).withColumnRenamed("n_ids", "n_tokens")
+
+
+def sentencepiece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its SentencePiece ids, and whether they decode to the text and equal the original's."""
+    model = _tokenizer_file("piece_bpe_32k.model").read_bytes()
+    docs = read_source(spark, root, "documents").select("doc_id", "text")
+    return sentencepiece_tokens.encode_documents(docs, model).select("doc_id", F.size("ids").alias("n_ids"), "ids", "round_trip", "parity")
