@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from transitlake.llm import fingerprints, language, personal_data, secrets, sentencepiece_tokens, token_store, toxicity
 from transitlake.llm.decontamination import find_contamination
 from transitlake.llm.licenses import license_templates, scan_licenses
+from transitlake.llm.near_duplicates import group_near_duplicates
 from transitlake.plans.workspace import new_folder
 from transitlake.sources.tables import read_source
 
@@ -102,7 +103,7 @@ def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
 
 
-def _tokenizer_file(name: str) -> Path:
+def tokenizer_file(name: str) -> Path:
     """A tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
     return Path(os.environ["TOKENIZER_DIR"], name)
 
@@ -110,13 +111,19 @@ def _tokenizer_file(name: str) -> Path:
 def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Store all documents' token ids, read them back, and sum up each document's."""
     folder = new_folder(spark, "token-ids")
-    definition = _tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
+    definition = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
     token_store.write_store(read_source(spark, root, "documents"), folder, definition, end_id=2)
     return token_store.checksums(token_store.read_store(spark, folder)).withColumnRenamed("n_ids", "n_tokens")
 
 
 def sentencepiece_ids(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its SentencePiece ids, and whether they decode to the text and equal the original's."""
-    model = _tokenizer_file("piece_bpe_32k.model").read_bytes()
+    model = tokenizer_file("piece_bpe_32k.model").read_bytes()
     docs = read_source(spark, root, "documents").select("doc_id", "text")
     return sentencepiece_tokens.encode_documents(docs, model).select("doc_id", F.size("ids").alias("n_ids"), "ids", "round_trip", "parity")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its group of near copies at a likeness of 0.85, and whether it stays."""
+    found = group_near_duplicates(read_source(spark, root, "documents"), percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -88,11 +88,12 @@ def _odds(x):
 def telling_beginnings(labelled: DataFrame, vocabulary: int, evidence: float) -> list[str]:
     """Word beginnings that are more frequent in toxic documents, judged by distinct sentences.
 
-    A sentence counts once for each label, however many copies of its document there are.
+    A sentence after the same one counts once for each label, however many copies of its
+    document there are.
     """
-    sentences = (
-        labelled.select("toxic", F.explode_outer(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence")).distinct()
-    )
+    split = labelled.select("toxic", F.split(F.lower("text"), r"[.!?\n]+").alias("split"))
+    after = F.transform("split", lambda s, i: F.struct(s.alias("sentence"), F.xxhash64(F.get("split", i - 1)).alias("before")))
+    sentences = split.select("toxic", F.explode_outer(after).alias("found")).select("toxic", "found.*").distinct()
     words = sentences.select("toxic", F.explode_outer(F.array_distinct(F.split("sentence", r"[^\p{L}\p{N}]+"))).alias("word"))
     totals = {r["toxic"]: r["n"] for r in sentences.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(totals) < 2:
