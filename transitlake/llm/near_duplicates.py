@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.components import connected_components
+from transitlake.llm.hashing import mixed, span_hashes
 from transitlake.llm.rows import add_text_columns
 
 #: Words in a shingle; a text with fewer words is one shingle.
@@ -41,30 +42,9 @@ SLACK = 4.5
 BROADCAST_IDS = 1_000_000
 
 _random = np.random.default_rng(20240229)
-_BYTE_VALUES = _random.integers(0, 2**64, 256, np.uint64)
 _PLACES = _random.integers(0, 2**64, SHINGLE, np.uint64) | np.uint64(1)
-_STEP = 0x9E3779B97F4A7C15
-_BACK = pow(_STEP, -1, 2**64)
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _PROBES = np.array([_random.permutation(BUCKETS) for _ in range(BUCKETS)])
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread each 64-bit number's bits over all of its places."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _power_tables(length: int) -> list[np.ndarray]:
-    """Powers of the rolling hash's base and of its inverse, for texts of so many bytes."""
-    if len(_powers[0]) <= length:
-        for i, base in enumerate((_STEP, _BACK)):
-            steps = np.full(2 * length + 1, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers
 
 
 def shingle_set(text: str) -> np.ndarray:
@@ -78,14 +58,12 @@ def shingle_set(text: str) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = _power_tables(len(data))
-    sums = np.append(np.uint64(0), np.cumsum(_BYTE_VALUES[data] * up[: len(data)]))
-    words = _mixed((sums[ends] - sums[starts]) * down[starts])
+    words = span_hashes(data, starts, ends)
     count = max(len(words) - SHINGLE + 1, 1)
     total = np.zeros(count, np.uint64)
     for i, place in enumerate(_PLACES[: len(words)]):
         total += words[i : i + count] * place
-    return np.unique(_mixed(total))
+    return np.unique(mixed(total))
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -115,7 +93,7 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     rows = registers[: BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for i in range(ROWS):
-        keys = _mixed(keys * np.uint64(_STEP) + rows[:, i])
+        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, i])
     return keys
 
 

@@ -12,12 +12,20 @@ from collections.abc import Sequence
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words to remember at most; beyond that, only those of the texts at hand are kept.
-REMEMBERED = 600_000
+from transitlake.llm.hashing import span_hashes
+
+#: Words to remember at most; beyond that, the memory starts anew.
+REMEMBERED = 300_000
+
+#: Characters of the texts that are looked up together.
+AT_ONCE = 1_000_000
 
 #: New words that are encoded as one text.
 JOINED = 2000
 
+_SPACE = 32
+_OPENING = np.uint64(0x5851F42D4C957F2D)  # tells a text's first word from the same word after a space
+
 
 class WordEncoder:
     """Turns texts into little-endian token ids of `dtype`.
@@ -25,40 +33,91 @@ class WordEncoder:
     `words` encodes what starts with a space, whose first token then starts with `mark`;
     `whole` encodes texts from their start. `opened` says that a text's start counts as if a
     space stood there, and so does `mark` in a text.
+
+    A word is remembered by its 64-bit hash. That two remembered words share one is as likely as
+    one in a hundred million.
     """
 
     def __init__(self, words: Tokenizer, whole: Tokenizer, mark: str, dtype: str, opened: bool = False, splittable: bool = True):
         self.words, self.whole, self.dtype, self.opened, self.splittable = words, whole, dtype, opened, splittable
         self.mark = mark
-        self.memory: dict[str, bytes] = {}
         self.opens = np.zeros(1 + max(words.get_vocab().values()), bool)
         self.opens[[i for token, i in words.get_vocab().items() if token.startswith(mark)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.memory: dict[int, int] = {}  # by hash: where the word's ids start in `known`, times 2**20, plus their count
+        self.known, self.filled = np.zeros(1 << 20, self.dtype), 0
 
     def _ids(self, tokenizer: Tokenizer, texts: Sequence[str]) -> list[np.ndarray]:
         return [np.array(e.ids, self.dtype) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, new: list[str]) -> None:
-        """Encode words, many at once; where the parts can't be told apart, one by one."""
-        groups = [new[i : i + JOINED] for i in range(0, len(new), JOINED)]
-        for group, ids in zip(groups, self._ids(self.words, ["".join(f" {w}" for w in g) for g in groups]), strict=True):
+    def _remember(self, hashes: Sequence[int], ids: np.ndarray, starts: np.ndarray) -> None:
+        """Keep words whose ids start at `starts` in `ids`."""
+        while self.filled + len(ids) > len(self.known):
+            self.known = np.append(self.known, np.zeros_like(self.known))
+        self.known[self.filled : self.filled + len(ids)] = ids
+        counts = np.diff(starts, append=len(ids))
+        self.memory.update(zip(hashes, (((starts + self.filled) << 20) + counts).tolist(), strict=True))
+        self.filled += len(ids)
+
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        """Encode words after a space, many at once; where they can't be told apart, one by one."""
+        groups = [slice(i, i + JOINED) for i in range(0, len(words), JOINED)]
+        joined = self._ids(self.words, ["".join(f" {w}" for w in words[g]) for g in groups])
+        for group, ids in zip(groups, joined, strict=True):
             starts = np.flatnonzero(self.opens[ids])
-            if len(starts) == len(group) and starts[0] == 0 and "" not in group:
-                data, size = ids.tobytes(), ids.itemsize
-                cuts = [*(starts * size).tolist(), len(data)]
-                self.memory.update(zip(group, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=False))
+            if len(starts) == len(words[group]) and starts[0] == 0 and "" not in words[group]:
+                self._remember(hashes[group], ids, starts)
             else:
-                self.memory.update(zip(group, (i.tobytes() for i in self._ids(self.words, [f" {w}" for w in group])), strict=True))
+                self._learn_apart(self.words, hashes[group], [f" {w}" for w in words[group]])
+
+    def _learn_apart(self, tokenizer: Tokenizer, hashes: list[int], texts: list[str]) -> None:
+        ids = self._ids(tokenizer, texts)
+        starts = np.cumsum([0, *map(len, ids)])[:-1]
+        self._remember(hashes, np.concatenate([*ids, np.zeros(0, self.dtype)]), starts)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        plain = [self.splittable and "  " not in t and not (self.opened and (t[:1] in ("", " ") or self.mark in t)) for t in texts]
-        split = [t.split(" ") if p else [] for t, p in zip(texts, plain, strict=True)]
-        heads = [None if p and self.opened else words[0] if p else t for t, p, words in zip(texts, plain, split, strict=True)]
-        tails = split if self.opened else [words[1:] for words in split]
-        met = set().union(*tails)
+        plain = [i for i, t in enumerate(texts) if self._is_plain(t)]
+        rest = sorted(set(range(len(texts))) - set(plain))
+        out = dict(zip(rest, (i.tobytes() for i in self._ids(self.whole, [texts[i] for i in rest])), strict=True))
+        start, size = 0, 0
+        for at, i in enumerate(plain, 1):
+            size += len(texts[i])
+            if size >= AT_ONCE or at == len(plain):
+                out.update(zip(plain[start:at], self._encode([texts[i] for i in plain[start:at]]), strict=True))
+                start, size = at, 0
+        return [out[i] for i in range(len(texts))]
+
+    def _is_plain(self, text: str) -> bool:
+        """Whether the text's ids are those of its words."""
+        opening = self.opened and (text[:1] in ("", " ") or self.mark in text)
+        return self.splittable and "  " not in text and len(text) < 1 << 20 and not opening
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        raw = " ".join(texts).encode("utf-8", "surrogatepass")
+        data = np.frombuffer(raw, np.uint8)
+        gaps = np.flatnonzero(data == _SPACE)
+        starts, ends = np.append(0, gaps + 1), np.append(gaps, len(data))
+        firsts = np.cumsum([0, *(t.count(" ") + 1 for t in texts)])
+        hashes = span_hashes(data, starts, ends)
+        if not self.opened:
+            hashes[firsts[:-1]] ^= _OPENING
+        distinct, example, number = np.unique(hashes, return_index=True, return_inverse=True)
+        listed = distinct.tolist()
         if len(self.memory) > REMEMBERED:
-            self.memory = {w: self.memory[w] for w in met & self.memory.keys()}
-        self._learn(list(met - self.memory.keys()))
-        first = iter(self._ids(self.whole, [h for h in heads if h is not None]))
-        known = self.memory.__getitem__
-        return [(b"" if h is None else next(first).tobytes()) + b"".join(map(known, tail)) for h, tail in zip(heads, tails, strict=True)]
+            self._forget()
+        new = [i for i, h in enumerate(listed) if h not in self.memory]
+        opening = set() if self.opened else set(firsts[:-1].tolist())
+        inner = [i for i in new if example[i] not in opening]
+        word = lambda i: raw[starts[example[i]] : ends[example[i]]].decode("utf-8", "surrogatepass")
+        self._learn([listed[i] for i in inner], list(map(word, inner)))
+        if first := [i for i in new if example[i] in opening]:
+            self._learn_apart(self.whole, [listed[i] for i in first], list(map(word, first)))
+        places = np.fromiter(map(self.memory.__getitem__, listed), np.int64, len(listed))[number]
+        counts = places & ((1 << 20) - 1)
+        sums = np.append(0, np.cumsum(counts))
+        ids = self.known[np.repeat((places >> 20) - sums[:-1], counts) + np.arange(sums[-1])]
+        cuts = sums[firsts].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
