@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+#: Rows that are worked on at a time; a batch from Spark may hold many more.
+ROWS_AT_ONCE = 512
+
+
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made of them stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
 
 def add_text_columns(
     docs: DataFrame, columns: str, compute: Callable[[Sequence[str]], Sequence[Sequence]]
 ) -> DataFrame:
     """`docs` with further `columns` (a DDL string) that `compute` makes from `text`.
 
-    `compute` gets the texts of a batch, "" for NULL, and returns one list for each column.
+    `compute` gets some hundred texts at a time, "" for NULL, and returns one list for each column.
     An existing column of the same name, in any letter case, is replaced.
     """
     added = StructType.fromDDL(columns)
@@ -26,7 +36,7 @@ def add_text_columns(
     types = to_arrow_schema(added)
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             made = compute([t or "" for t in batch.column("text").to_pylist()])
             arrays = [pa.array(values, type=f.type) for values, f in zip(made, types, strict=True)]
             own = [batch.column(f.name) for f in kept]

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, models, normalizers
 
-from transitlake.llm.rows import add_text_columns
+from transitlake.llm.rows import add_text_columns, in_slices
 from transitlake.llm.word_encoder import WordEncoder
 
 SPACE = "▁"
@@ -127,7 +127,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     def decode(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = batch.column("ids").to_pylist()
             texts = piece_tokenizer(model).decode([np.array(i or [], np.int64) for i in ids])
             column = pa.array([None if i is None else t for i, t in zip(ids, texts, strict=True)], pa.string())

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from transitlake.llm.rows import add_text_columns
+from transitlake.llm.rows import add_text_columns, in_slices
 from transitlake.llm.word_encoder import WordEncoder
 
 #: About so many texts train the dictionary, chosen by a hash.
@@ -88,7 +88,7 @@ def write_store(docs: DataFrame, folder: str, definition: str, end_id: int) -> N
             row = [shard, start, sum(counts), ids[0], ids[-1], ids, counts, offsets, len(end), name, b"".join(packed)]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema, strict=True)], schema=schema)
 
-        for batch in batches:
+        for batch in in_slices(batches):
             encoded = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 frames.append((doc_id, len(own) // len(end) + 1, packer.compress(own + end)))
