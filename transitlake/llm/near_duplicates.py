@@ -8,9 +8,12 @@ from all registers drops hopeless ones, and the full shingle sets confirm the re
 Only groups are asked for, not all pairs, so work within a band follows its members:
 1. texts with equal sets are one class, and one of them goes on;
 2. each member of a band is compared with the band's first member;
-3. what is in one group by then needs no further comparison. Members of a band that are
-   still in different groups are compared with each other, all of them, except where a bound
-   rules a link out: shingles that only one text has can't be shared.
+3. what is in one group by then needs no further comparison, nor does what a bound rules
+   out: shingles that only one text has can't be shared;
+4. each member that is left is compared with the band's most typical text, the one with the
+   smallest part of shingles of its own, which joins most copies of one original;
+5. members of a band that are still in different groups are compared with each other, all of
+   them.
 """
 
 from __future__ import annotations
@@ -160,29 +163,56 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: i
     return sides.mapInArrow(alike, "a long, b long")
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a band, are in different groups and may still be alike."""
-    grouped = members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    open_bands = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    grouped = grouped.join(open_bands.select("band"), "band").checkpoint()
+def _still_open(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """`members` with their `component`, of those bands that reach into more than one."""
+    grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return grouped.join(apart.select("band"), "band")
+
+
+def _can_link(shared, n, m, percent: int):
+    """Whether sets of sizes n and m that share at most `shared` shingles can be alike."""
+    return shared * (100 + percent) >= percent * (n + m)
+
+
+def _linkable(members: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Those `members` that can be alike to any other of their band, with `size` and `shared`.
+
+    `shared` counts the shingles that another member has too.
+    """
 
     def shingles(texts):
         return [[shingle_set(t).view(np.int64) for t in texts]]
 
-    listed = add_text_columns(_texts(docs, grouped.select("id").distinct()), "shingles array<long>", shingles)
+    listed = add_text_columns(_texts(docs, members.select("id").distinct()), "shingles array<long>", shingles)
     owners = listed.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     alone = owners.where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
     sizes = classes.select("id", F.col("n_shingles").alias("size")).join(alone, "id", "left")
     sizes = sizes.select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
-    # Alike sets of sizes n and m share at least percent / (100 + percent) * (n + m) shingles.
-    linkable = lambda shared, n, m: shared * (100 + percent) >= percent * (n + m)
-    sized = grouped.join(sizes, "id")
+    sized = members.select("band", "id").join(sizes, "id")
     least = sized.groupBy("band").agg(F.min("size").alias("least"))
-    sized = sized.join(least, "band").where(linkable(F.col("shared"), F.col("size"), F.col("least"))).drop("least").checkpoint()
-    a, b = (sized.toDF("band", *(f"{c}_{side}" for c in sized.columns[1:])) for side in "ab")
-    possible = linkable(F.least("shared_a", "shared_b"), F.col("size_a"), F.col("size_b"))
-    pairs = a.join(b, "band").where((F.col("component_a") < F.col("component_b")) & possible)
-    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    return sized.join(least, "band").where(_can_link(F.col("shared"), F.col("size"), F.col("least"), percent)).drop("least")
+
+
+def _with_typical(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each band's most typical text and the members of other components."""
+    rank = F.struct((F.col("shared") / F.col("size")).alias("part"), "id", "component")
+    typical = members.groupBy("band").agg(F.max(rank).alias("typical"))
+    apart = members.join(typical, "band").where("component != typical.component")
+    return apart.select(F.col("typical.id").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def _all_across(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of a band that are in different components and can be alike.
+
+    A pair that shares several bands comes from the first of them alone.
+    """
+    members = members.select("band", "id", "component", "size", "shared").join(classes.select("id", "bands"), "id")
+    a, b = (members.select("band", *(F.col(c).alias(f"{c}_{side}") for c in members.columns if c != "band")) for side in "ab")
+    possible = _can_link(F.least("shared_a", "shared_b"), F.col("size_a"), F.col("size_b"), percent)
+    first = F.col("band") == F.element_at(F.array_intersect("bands_a", "bands_b"), 1)
+    pairs = a.join(b, "band").where((F.col("component_a") < F.col("component_b")) & possible & first)
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -209,8 +239,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     members = members.join(firsts, "band").select("band", "id", "first").checkpoint()
     starred = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = _confirmed(starred, classes, docs, percent).checkpoint()
-    rest = _open_pairs(members, connected_components(links), classes, docs, percent)
-    groups = connected_components(links.unionByName(_confirmed(rest, classes, docs, percent)))
+    left = _still_open(members, connected_components(links)).checkpoint()
+    left = _linkable(left, classes, docs, percent).checkpoint()
+    for pairs in (_with_typical, lambda m: _all_across(m, classes, percent)):
+        apart = _still_open(left, connected_components(links)).checkpoint()
+        links = links.unionByName(_confirmed(pairs(apart), classes, docs, percent)).checkpoint()
+    groups = connected_components(links)
     placed = sketched.select("id", "n_shingles", "set_key").join(heads, "set_key", "left")
     placed = placed.join(groups.toDF("head", "component"), "head", "left")
     return placed.select(
