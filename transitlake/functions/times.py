@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A clock time with a one- or two-digit hour 0-23 and two-digit minutes and seconds.
-LENIENT_CLOCK = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+LENIENT_CLOCK = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _seconds_of_day(text: Column, blank_is_midnight: bool = True) -> Column:

@@ -360,12 +360,12 @@ SAMPLE_COLUMNS = [
 
 def sample_stop_events(spark: SparkSession, root: str) -> DataFrame:
     """A seeded 50-row sample of raw stop events, exported as headed CSV and as Parquet, read back sorted."""
-    sample = sampling.sample_rows(stop_events(spark, root), n=50, seed=42)
+    order = [F.col("Business_Date").asc_nulls_first(), F.col("Arrival_Time_Scheduled").asc_nulls_first()]
+    sample = sampling.sample_rows(stop_events(spark, root), n=50, seed=42).coalesce(1).sortWithinPartitions(*order)
     folder = new_folder(spark, "sample")
     csv_files.write_csv(sample, f"{folder}/csv")
     write_table(sample, f"{folder}/parquet")
     stored = spark.read.parquet(f"{folder}/parquet")
-    order = [F.col("Business_Date").asc_nulls_first(), F.col("Arrival_Time_Scheduled").asc_nulls_first()]
     return stored.orderBy(*order).select(*SAMPLE_COLUMNS)
 
 

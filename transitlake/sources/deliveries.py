@@ -27,16 +27,25 @@ ACCEPTED_FORMATS = ("csv", "json")
 # One csv field: a double-quoted field with doubled quotes inside, or a field without quotes.
 _CSV_FIELD = r'"(?:[^"]|"")*+"|[^,"]*+'
 # A whole csv line made only of such fields; an unclosed quote fails this test.
-CSV_LINE = rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+$"
-# Successive fields of a csv line, each with the comma before it.
-_CSV_FIELDS = rf"(?:^|,)({_CSV_FIELD})"
+CSV_LINE = rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z"
+# Successive fields of a csv line that starts with a comma, each with the comma before it;
+# so no match is empty and an empty first field is not lost.
+_CSV_FIELDS = rf",({_CSV_FIELD})"
+
+# A json string and number, and a line that is one json object with nothing after it.
+_JSON_STRING = r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+_JSON_PAIR = rf"\s*{_JSON_STRING}\s*:\s*(?:{_JSON_STRING}|{_JSON_NUMBER}|true|false|null|\[.*\]|\{{.*\}})\s*"
+JSON_LINE = rf"^\s*\{{(?:\s*|{_JSON_PAIR}(?:,{_JSON_PAIR})*)\}}\s*\z"
+# A number of a json line after whatever precedes it, strings being passed over whole.
+_NEXT_JSON_NUMBER = rf'\G((?:[^"0-9-]|{_JSON_STRING})*+)({_JSON_NUMBER})'
 
 LANDED_COLUMNS = ["file_id", "line_number", "raw_line", "malformed", *RAW_COLUMNS]
 
 # Typed fields of a delivered record and the text shape each must have to parse.
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DECIMAL_FIELDS = ["Station_Latitude", "Station_Longitude", "Station_Chainage"]
 INTEGER_FIELDS = ["Stop_Sequence_Number", *MEASURES]
 
@@ -56,7 +65,7 @@ def accepted_files(files: DataFrame) -> DataFrame:
 
 def _csv_fields(line: Column) -> Column:
     """Array of the unquoted fields of a csv line."""
-    fields = F.regexp_extract_all(line, F.lit(_CSV_FIELDS), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELDS), 1)
     return F.transform(fields, _unquote)
 
 
@@ -68,7 +77,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def csv_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -104,14 +113,9 @@ def land_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     another field count or an unclosed quote is malformed. A json line is one object;
     invalid json is malformed. Malformed records keep `raw_line` and have all fields NULL.
     Columns absent from a file are NULL and extra columns are dropped; repeats stay.
-
-    Parsing costs CPU per line, so when the scan of `lines` yields fewer splits than the
-    cluster has cores, the lines are first spread over all of them.
+    A json number keeps the text that it has in the line.
     """
     accepted = accepted_files(files)
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores, "file_id", "line_number")
     text = lines.select("file_id", "line_number", _strip_cr(F.col("line")).alias("raw_line"))
     text = text.join(accepted.select("file_id", "fmt"), "file_id")
     headers = csv_headers(lines, accepted)
@@ -122,8 +126,8 @@ def land_records(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     fields = _csv_fields(F.col("raw_line"))
     csv_ok = F.col("raw_line").rlike(CSV_LINE) & (F.size(fields) == F.col("width"))
-    parsed_json = F.from_json(F.col("raw_line"), _json_schema())
-    json_ok = F.json_object_keys(F.col("raw_line")).isNotNull()
+    parsed_json = F.from_json(F.regexp_replace("raw_line", _NEXT_JSON_NUMBER, '$1"$2"'), _json_schema())
+    json_ok = F.col("raw_line").rlike(JSON_LINE) & F.json_object_keys(F.col("raw_line")).isNotNull()
     is_csv = F.col("fmt") == "csv"
     ok = F.when(is_csv, csv_ok).otherwise(json_ok)
 
@@ -155,7 +159,7 @@ def land_records(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def _typed(c: str) -> tuple[Column, Column]:
     """The typed value of one landed text field, and whether a non-empty value failed to parse."""
-    raw = F.col(c)
+    raw = F.when(F.col(c) != "", F.col(c))
     if c == "Business_Date":
         value = F.when(raw.rlike(ISO_DATE_TEXT), F.try_to_date(raw, "yyyy-MM-dd"))
     elif c in INTEGER_FIELDS:

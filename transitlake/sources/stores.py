@@ -60,14 +60,14 @@ def upsert_current(spark: SparkSession, table: str, staging: str, records: DataF
     merged = merge_current(current, incoming, files)
     merged.write.mode("overwrite").parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(merged.schema).parquet(staging)  # also when it has no rows and so no files
         .hint("rebalance", "Business_Date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("Business_Date")
         .parquet(table)
     )
-    return current_table(spark, table)
+    return current_view(spark.read.schema(merged.schema).parquet(table))
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
