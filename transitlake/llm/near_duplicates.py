@@ -10,10 +10,10 @@ Only groups are asked for, not all pairs, so work within a band follows its memb
 2. each member of a band is compared with the band's first member;
 3. what is in one group by then needs no further comparison, nor does what a bound rules
    out: shingles that only one text has can't be shared;
-4. each member that is left is compared with the band's most typical text, the one with the
-   smallest part of shingles of its own, which joins most copies of one original;
-5. members of a band that are still in different groups are compared with each other, all of
-   them.
+4. each member that is left is compared with the band's most typical text, its pivot, the one
+   with the smallest part of shingles of its own, which joins most copies of one original;
+5. two members that are still apart can be alike only if they differ from their pivot in many
+   of the same shingles, so those pairs are found by a join on the differences.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.components import connected_components
 from transitlake.llm.hashing import mixed, span_hashes
-from transitlake.llm.rows import add_text_columns
+from transitlake.llm.rows import add_text_columns, in_slices
 
 #: Words in a shingle; a text with fewer words is one shingle.
 SHINGLE = 5
@@ -194,25 +194,60 @@ def _linkable(members: DataFrame, classes: DataFrame, docs: DataFrame, percent:
     return sized.join(least, "band").where(_can_link(F.col("shared"), F.col("size"), F.col("least"), percent)).drop("least")
 
 
-def _with_typical(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each band's most typical text and the members of other components."""
-    rank = F.struct((F.col("shared") / F.col("size")).alias("part"), "id", "component")
-    typical = members.groupBy("band").agg(F.max(rank).alias("typical"))
-    apart = members.join(typical, "band").where("component != typical.component")
-    return apart.select(F.col("typical.id").alias("a"), F.col("id").alias("b")).distinct()
+def _differences(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """How each member of a band differs from the band's pivot: `pivot`, `id`, `limit`, `excess` and `differing`.
+
+    `differing` lists the shingles that one of the two has and the other has not. Two members
+    of one pivot are alike if 2 * (100 + percent) times the count of differing shingles that
+    they share is no less than the sum of their `excess`. A member is like the pivot if its
+    `excess` is no more than `limit`; no `excess` is below -`limit`.
+    """
+    typical = members.groupBy("band").agg(F.max(F.struct((F.col("shared") / F.col("size")).alias("part"), "id")).alias("typical"))
+    beside = members.join(typical, "band").select(F.col("typical.id").alias("pivot"), "id").distinct().checkpoint()
+    texts = _texts(docs, beside.select("id").distinct()).checkpoint()
+    sides = beside.where("pivot != id").join(texts.toDF("pivot", "pivot_text"), "pivot").join(texts, "id")
+
+    def differ(batches):
+        last, pivot = None, None
+        for batch in in_slices(batches):
+            limits, excesses, differing = [], [], []
+            for x, y in zip(batch.column("pivot_text").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                if x != last:
+                    last, pivot = x, shingle_set(x)
+                own = shingle_set(y)
+                differing.append(np.setxor1d(pivot, own, assume_unique=True).view(np.int64))
+                limits.append((100 - percent) * len(pivot))
+                excesses.append((100 + percent) * len(differing[-1]) - (100 - percent) * len(own))
+            made = [pa.array(limits, pa.int64()), pa.array(excesses, pa.int64()), pa.array(differing, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("pivot"), batch.column("id"), *made], names=["pivot", "id", "limit", "excess", "differing"])
+
+    return sides.mapInArrow(differ, "pivot long, id long, limit long, excess long, differing array<long>")
 
 
-def _all_across(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of members of a band that are in different components and can be alike.
+def _across(differences: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of one pivot that are in different components and can be alike.
 
-    A pair that shares several bands comes from the first of them alone.
+    One of the two, a, is outside the pivot's component, so it is not like the pivot. Then the
+    sum of both `excess` is positive, and the two share differing shingles. With each member's
+    differing shingles in one order, the rarest first, the first one that they share has
+    enough others behind it on both sides. So only the front part of each order is joined.
     """
-    members = members.select("band", "id", "component", "size", "shared").join(classes.select("id", "bands"), "id")
-    a, b = (members.select("band", *(F.col(c).alias(f"{c}_{side}") for c in members.columns if c != "band")) for side in "ab")
-    possible = _can_link(F.least("shared_a", "shared_b"), F.col("size_a"), F.col("size_b"), percent)
-    first = F.col("band") == F.element_at(F.array_intersect("bands_a", "bands_b"), 1)
-    pairs = a.join(b, "band").where((F.col("component_a") < F.col("component_b")) & possible & first)
-    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    component = lambda name, of: groups.select(F.col("id").alias(of), F.col("component").alias(name))
+    placed = differences.join(component("component", "id"), "id", "left").join(component("home", "pivot"), "pivot", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "id")).withColumn("home", F.coalesce("home", "pivot"))
+    placed = placed.withColumn("outside", F.col("component") != F.col("home"))
+    unfinished = placed.where("outside").select("pivot").distinct()
+    listed = placed.join(unfinished, "pivot", "left_semi").withColumn("shingle", F.explode("differing")).drop("differing", "home").checkpoint()
+    holders = listed.groupBy("pivot", "shingle").agg(F.count("*").alias("holders"))
+    last_first = Window.partitionBy("pivot", "id").orderBy(F.desc("holders"), "shingle")
+    ranked = listed.join(holders, ["pivot", "shingle"]).withColumn("weight", 2 * (100 + percent) * F.row_number().over(last_first))
+    ranked = ranked.where("holders > 1 AND weight >= excess - limit").drop("holders").checkpoint()
+    a = ranked.where("outside").select("pivot", "shingle", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "excess", "weight")))
+    b = ranked.where("weight > excess + limit").drop("limit")
+    enough = F.least("weight", "weight_a") >= F.col("excess") + F.col("excess_a")
+    once = ~F.col("outside") | (F.col("id_a") < F.col("id"))
+    pairs = a.join(b, ["pivot", "shingle"]).where((F.col("component") != F.col("component_a")) & enough & once)
+    return pairs.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -241,9 +276,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = _confirmed(starred, classes, docs, percent).checkpoint()
     left = _still_open(members, connected_components(links)).checkpoint()
     left = _linkable(left, classes, docs, percent).checkpoint()
-    for pairs in (_with_typical, lambda m: _all_across(m, classes, percent)):
-        apart = _still_open(left, connected_components(links)).checkpoint()
-        links = links.unionByName(_confirmed(pairs(apart), classes, docs, percent)).checkpoint()
+    left = _still_open(left, connected_components(links)).checkpoint()
+    differences = _differences(left, docs, percent).checkpoint()
+    like_pivot = differences.where("excess <= limit").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+    links = links.unionByName(like_pivot).checkpoint()
+    across = _across(differences, connected_components(links), percent)
+    links = links.unionByName(_confirmed(across, classes, docs, percent)).checkpoint()
     groups = connected_components(links)
     placed = sketched.select("id", "n_shingles", "set_key").join(heads, "set_key", "left")
     placed = placed.join(groups.toDF("head", "component"), "head", "left")
