@@ -45,7 +45,7 @@ def byte_encoder(definition: str) -> WordEncoder:
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
     read = json.loads(definition)
     simple = read["normalizer"] is None and read["pre_tokenizer"]["type"] == "ByteLevel" and not read["pre_tokenizer"]["add_prefix_space"]
-    return WordEncoder(tokenizer, tokenizer, "Ġ", "<u2" if tokenizer.get_vocab_size() <= 2**16 else "<u4", splittable=simple)
+    return WordEncoder(tokenizer, tokenizer, "Ġ", "<u2" if tokenizer.get_vocab_size() <= 2**16 else "<u4", splittable=simple, punctuated=True)
 
 
 def train_dictionary(docs: DataFrame, definition: str, texts: int = DICTIONARY_TEXTS) -> bytes:

@@ -2,7 +2,8 @@
 
 Where no token reaches across the gap before a space, a text's ids are the ids of its
 words, one after another. Texts repeat most of their words, so a memory of them saves most
-of the work. Texts with runs of spaces are encoded as a whole.
+of the work. Where the tokenizer splits words from punctuation anyway, they are remembered
+apart. Texts with runs of spaces are encoded as a whole.
 """
 
 from __future__ import annotations
@@ -21,10 +22,14 @@ REMEMBERED = 300_000
 AT_ONCE = 1_000_000
 
 #: New words that are encoded as one text.
-JOINED = 2000
+JOINED = 50
 
-_SPACE = 32
-_OPENING = np.uint64(0x5851F42D4C957F2D)  # tells a text's first word from the same word after a space
+_SPACE, _NEWLINE = 32, 10
+_OPENING = np.uint64(0x5851F42D4C957F2D)  # tells a word without a space before it from the same word after one
+
+_bytes = np.arange(256)
+_LETTERS = (_bytes | 32 >= ord("a")) & (_bytes | 32 <= ord("z")) & (_bytes < 128)
+_MARKS = np.isin(_bytes, list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'))  # no apostrophe: it may belong to the letters after it
 
 
 class WordEncoder:
@@ -32,14 +37,17 @@ class WordEncoder:
 
     `words` encodes what starts with a space, whose first token then starts with `mark`;
     `whole` encodes texts from their start. `opened` says that a text's start counts as if a
-    space stood there, and so does `mark` in a text.
+    space stood there, and so does `mark` in a text. `punctuated` says that the tokenizer first
+    splits a text into runs of letters and of other characters, and writes letters as they are;
+    otherwise the model sees each word whole.
 
     A word is remembered by its 64-bit hash. That two remembered words share one is as likely as
     one in a hundred million.
     """
 
-    def __init__(self, words: Tokenizer, whole: Tokenizer, mark: str, dtype: str, opened: bool = False, splittable: bool = True):
+    def __init__(self, words: Tokenizer, whole: Tokenizer, mark: str, dtype: str, opened: bool = False, splittable: bool = True, punctuated: bool = False):
         self.words, self.whole, self.dtype, self.opened, self.splittable = words, whole, dtype, opened, splittable
+        self.model, self.punctuated = words.model, punctuated
         self.mark = mark
         self.opens = np.zeros(1 + max(words.get_vocab().values()), bool)
         self.opens[[i for token, i in words.get_vocab().items() if token.startswith(mark)]] = True
@@ -95,26 +103,53 @@ class WordEncoder:
         opening = self.opened and (text[:1] in ("", " ") or self.mark in text)
         return self.splittable and "  " not in text and len(text) < 1 << 20 and not opening
 
+    def _parts(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the parts of a text start and end, and which of them have no space before them."""
+        gaps = np.flatnonzero(data == _SPACE)
+        starts, ends = np.append(0, gaps + 1), np.append(gaps, len(data))
+        if not self.punctuated:
+            return starts, ends, np.zeros(len(starts), bool)
+        before, after = data[:-1], data[1:]
+        letter = _LETTERS[before]
+        cuts = np.flatnonzero((letter & _MARKS[after]) | ((letter | _MARKS[before]) & (after == _NEWLINE))) + 1
+        bare = np.append(np.zeros(len(starts), bool), np.ones(len(cuts), bool))
+        starts = np.append(starts, cuts)
+        order = np.argsort(starts, kind="stable")
+        return starts[order], np.sort(np.append(ends, cuts)), bare[order]
+
+    def _learn_all(self, hashes: list[int], words: list[str], bare: list[bool]) -> None:
+        """Encode words that are not remembered yet."""
+        rest, inner, ids, starts, direct = [], [], [], [], []
+        for item in zip(hashes, words, bare, strict=True):
+            known, word, alone = item
+            if self.punctuated and not (word.isascii() and word.isalpha()):
+                (rest if alone else inner).append(item)
+                continue
+            direct.append(known)
+            starts.append(len(ids))
+            ids += [token.id for token in self.model.tokenize(word if alone else self.mark + word)]
+        self._remember(direct, np.array(ids, self.dtype), np.array(starts, np.int64))
+        self._learn([i[0] for i in inner], [i[1] for i in inner])
+        self._learn_apart(self.whole, [i[0] for i in rest], [i[1] for i in rest])
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         raw = " ".join(texts).encode("utf-8", "surrogatepass")
         data = np.frombuffer(raw, np.uint8)
-        gaps = np.flatnonzero(data == _SPACE)
-        starts, ends = np.append(0, gaps + 1), np.append(gaps, len(data))
-        firsts = np.cumsum([0, *(t.count(" ") + 1 for t in texts)])
-        hashes = span_hashes(data, starts, ends)
+        starts, ends, bare = self._parts(data)
+        after_space = np.flatnonzero(~bare)
+        firsts = np.append(after_space, len(starts))[np.cumsum([0, *(t.count(" ") + 1 for t in texts)])]
         if not self.opened:
-            hashes[firsts[:-1]] ^= _OPENING
+            bare[firsts[:-1]] = True
+        hashes = span_hashes(data, starts, ends)
+        hashes[bare] ^= _OPENING
         distinct, example, number = np.unique(hashes, return_index=True, return_inverse=True)
         listed = distinct.tolist()
         if len(self.memory) > REMEMBERED:
             self._forget()
         new = [i for i, h in enumerate(listed) if h not in self.memory]
-        opening = set() if self.opened else set(firsts[:-1].tolist())
-        inner = [i for i in new if example[i] not in opening]
-        word = lambda i: raw[starts[example[i]] : ends[example[i]]].decode("utf-8", "surrogatepass")
-        self._learn([listed[i] for i in inner], list(map(word, inner)))
-        if first := [i for i in new if example[i] in opening]:
-            self._learn_apart(self.whole, [listed[i] for i in first], list(map(word, first)))
+        shown = example[new] if new else np.zeros(0, np.int64)
+        words = [raw[a:b].decode("utf-8", "surrogatepass") for a, b in zip(starts[shown].tolist(), ends[shown].tolist(), strict=True)]
+        self._learn_all([listed[i] for i in new], words, bare[shown].tolist())
         places = np.fromiter(map(self.memory.__getitem__, listed), np.int64, len(listed))[number]
         counts = places & ((1 << 20) - 1)
         sums = np.append(0, np.cumsum(counts))
