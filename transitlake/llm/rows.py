@@ -25,7 +25,7 @@ def add_text_columns(
 ) -> DataFrame:
     """`docs` with further `columns` (a DDL string) that `compute` makes from `text`.
 
-    `compute` gets some hundred texts at a time, "" for NULL, and returns one list for each column.
+    `compute` gets some hundred texts at a time, "" for NULL, and returns one list or Arrow array for each column.
     An existing column of the same name, in any letter case, is replaced.
     """
     added = StructType.fromDDL(columns)
@@ -38,7 +38,7 @@ def add_text_columns(
     def run(batches):
         for batch in in_slices(batches):
             made = compute([t or "" for t in batch.column("text").to_pylist()])
-            arrays = [pa.array(values, type=f.type) for values, f in zip(made, types, strict=True)]
+            arrays = [v.cast(f.type) if isinstance(v, pa.Array) else pa.array(v, type=f.type) for v, f in zip(made, types, strict=True)]
             own = [batch.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays([*own, *arrays], names=schema.names)
 

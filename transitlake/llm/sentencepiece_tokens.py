@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -110,11 +111,13 @@ def encode_documents(docs: DataFrame, model: bytes, verify: bool = True) -> Data
         ids = tokenizer.encode(texts)
         parity = [None] * len(texts)
         if verify:
-            expected = _original(model).encode(texts, num_threads=1)
-            parity = [len(a) == len(b) and a.tolist() == b for a, b in zip(ids, expected, strict=True)]
-            ids = [a if same else np.array(b, tokenizer.dtype) for a, b, same in zip(ids, expected, parity, strict=True)]
+            expected = [_original(model).encode_as_numpy(t) for t in texts]
+            parity = [np.array_equal(a, b) for a, b in zip(ids, expected, strict=True)]
+            ids = [a if same else b.astype(tokenizer.dtype) for a, b, same in zip(ids, expected, parity, strict=True)]
         same = [a == b for a, b in zip(tokenizer.decode(ids), texts, strict=True)]
-        return ids, same, parity
+        ends = np.cumsum([0, *map(len, ids)])
+        joined = np.concatenate([np.zeros(0, tokenizer.dtype), *ids]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(joined)), same, parity
 
     return add_text_columns(docs, "ids array<int>, round_trip boolean, parity boolean", encode)
 
@@ -125,8 +128,6 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     names = [*kept.columns, "text"]
 
     def decode(batches):
-        import pyarrow as pa
-
         for batch in in_slices(batches):
             ids = batch.column("ids").to_pylist()
             texts = piece_tokenizer(model).decode([np.array(i or [], np.int64) for i in ids])
