@@ -23,7 +23,7 @@ PARTS = ["the", "Übung", " ", " ", " ", "\n", "\t", "  ", "▁", "'s", "don't",
 def texts():
     draw = random.Random(4)
     made = ["".join(draw.choice(PARTS) for _ in range(draw.randrange(25))) for _ in range(1500)]
-    return ["", " ", "  ", " a", "a ", "a" * 3000, *made]
+    return ["", " ", "  ", " a", "a ", "a \u00a0 \u00a0 b", "a" * 3000, *made]
 
 
 def test_pieces_equal_sentencepiece(texts):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from transitlake.llm.rows import add_text_columns, in_slices
 from transitlake.llm.word_encoder import WordEncoder
@@ -45,7 +45,10 @@ def byte_encoder(definition: str) -> WordEncoder:
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
     read = json.loads(definition)
     simple = read["normalizer"] is None and read["pre_tokenizer"]["type"] == "ByteLevel" and not read["pre_tokenizer"]["add_prefix_space"]
-    return WordEncoder(tokenizer, tokenizer, "Ġ", "<u2" if tokenizer.get_vocab_size() <= 2**16 else "<u4", splittable=simple, punctuated=True)
+    # A token may start or end inside a character; that part, shown as U+FFFD, is not looked for.
+    crossing = [decoders.ByteLevel().decode([t]).strip("\ufffd") for t in tokenizer.get_vocab() if "Ġ" in t.lstrip("Ġ")]
+    dtype = "<u2" if tokenizer.get_vocab_size() <= 2**16 else "<u4"
+    return WordEncoder(tokenizer, tokenizer, "Ġ", dtype, splittable=simple, punctuated=True, crossing=crossing)
 
 
 def train_dictionary(docs: DataFrame, definition: str, texts: int = DICTIONARY_TEXTS) -> bytes:

@@ -3,7 +3,8 @@
 Where no token reaches across the gap before a space, a text's ids are the ids of its
 words, one after another. Texts repeat most of their words, so a memory of them saves most
 of the work. Where the tokenizer splits words from punctuation anyway, they are remembered
-apart. Texts with runs of spaces are encoded as a whole.
+apart. Texts with runs of spaces, or with what a token across a gap stands for, are encoded
+as a whole.
 """
 
 from __future__ import annotations
@@ -39,15 +40,26 @@ class WordEncoder:
     `whole` encodes texts from their start. `opened` says that a text's start counts as if a
     space stood there, and so does `mark` in a text. `punctuated` says that the tokenizer first
     splits a text into runs of letters and of other characters, and writes letters as they are;
-    otherwise the model sees each word whole.
+    otherwise the model sees each word whole. `crossing` lists what tokens with a space between
+    other characters stand for.
 
     A word is remembered by its 64-bit hash. That two remembered words share one is as likely as
     one in a hundred million.
     """
 
-    def __init__(self, words: Tokenizer, whole: Tokenizer, mark: str, dtype: str, opened: bool = False, splittable: bool = True, punctuated: bool = False):
+    def __init__(
+        self,
+        words: Tokenizer,
+        whole: Tokenizer,
+        mark: str,
+        dtype: str,
+        opened: bool = False,
+        splittable: bool = True,
+        punctuated: bool = False,
+        crossing: Sequence[str] = (),
+    ):
         self.words, self.whole, self.dtype, self.opened, self.splittable = words, whole, dtype, opened, splittable
-        self.model, self.punctuated = words.model, punctuated
+        self.model, self.punctuated, self.crossing = words.model, punctuated, crossing
         self.mark = mark
         self.opens = np.zeros(1 + max(words.get_vocab().values()), bool)
         self.opens[[i for token, i in words.get_vocab().items() if token.startswith(mark)]] = True
@@ -101,7 +113,8 @@ class WordEncoder:
     def _is_plain(self, text: str) -> bool:
         """Whether the text's ids are those of its words."""
         opening = self.opened and (text[:1] in ("", " ") or self.mark in text)
-        return self.splittable and "  " not in text and len(text) < 1 << 20 and not opening
+        crossed = any(c in text for c in self.crossing)
+        return self.splittable and "  " not in text and len(text) < 1 << 20 and not opening and not crossed
 
     def _parts(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the parts of a text start and end, and which of them have no space before them."""
