@@ -59,6 +59,14 @@ def test_disguised_data_maps_back_to_the_source():
     assert personal_data.find_personal_data("They met at one dot in the map, one by one.") == []
 
 
+def test_partly_disguised_data_is_found_and_replaced_whole():
+    for address, plain in {"j\u0430ne@example.com": "ne@example.com", "jane@example.c\u043em": "jane@example.c"}.items():
+        text = f"mail {address} now, or bob@example.org"
+        found = {(text[a:b], k) for a, b, k in personal_data.find_personal_data(text)}
+        assert found == {(address, "hidden_email"), (plain, "email"), ("bob@example.org", "email")}
+        assert personal_data.redact(text) == "mail [EMAIL] now, or [EMAIL]"
+
+
 def test_tables_with_odd_rows(spark):
     rows = [(1, "mail a@b.org", "x"), (2, None, None), (3, "", "x"), (None, "a@b.org", None), (1, "mail a@b.org", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, Secrets string")

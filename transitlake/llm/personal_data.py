@@ -162,7 +162,11 @@ def _spelled(m: re.Match) -> list[tuple[int, int, str]]:
 
 
 def find_personal_data(text: str) -> list[tuple[int, int, str]]:
-    """All spans by start, then kind; a disguised one that touches a plain one is left out."""
+    """All spans by start, then kind; a disguised one that lies within a plain one is left out.
+
+    One that reaches beyond a plain span stays beside it: a name of which only the end is
+    plain letters is found whole.
+    """
     base = base_spans(text)
     plain = rewritten(text)
     if plain is None:
@@ -170,7 +174,7 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
     more = set()
     for a, b, kind in base_spans(plain.text):
         start, end = plain.source(a), plain.source(b, end=True)
-        if not any(start < e and s < end for s, e, _ in base):
+        if not any(s <= start and end <= e for s, e, _ in base):
             more.add((start, end, f"hidden_{kind}"))
     return sorted([*base, *more], key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
@@ -189,7 +193,7 @@ def scan_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact(text: str) -> str:
-    """The text with each span of personal data replaced by its kind, as in `[EMAIL]`."""
+    """The text with personal data replaced by its kind, as in `[EMAIL]`; overlapping spans as one."""
     out, at = [], 0
     for start, end, kind in find_personal_data(text):
         if start >= at:
