@@ -59,6 +59,18 @@ def test_disguised_data_maps_back_to_the_source():
     assert personal_data.find_personal_data("They met at one dot in the map, one by one.") == []
 
 
+def test_each_sign_may_be_plain_bracketed_or_spoken():
+    addresses = ["jane (at) example dot com", "jane at example [dot] com", "jane@example dot com", "jane at example dot nl", "jane (at) example dot museum"]
+    addresses += ["jane dot doe at mail.example dot com", "jane@example [dot] co dot uk", "jane at example dot it"]
+    numbers = ["plus 49 170 1234567", "plus four nine one seven zero one two three four five six seven"]
+    for kind, found in [("EMAIL", addresses), ("PHONE", numbers)]:
+        for source in found:
+            assert personal_data.redact(f"Reach me: {source}, or later.") == f"Reach me: [{kind}], or later."
+    for text in ["Look at example.com or at the dot matrix.", "We met at one dot in the map.", "It is 5 plus 12 dot 3."]:
+        assert personal_data.redact(text) == text
+    assert personal_data.redact("jane at example dot com dot the end") == "[EMAIL] dot the end"
+
+
 def test_partly_disguised_data_is_found_and_replaced_whole():
     for address, plain in {"j\u0430ne@example.com": "ne@example.com", "jane@example.c\u043em": "jane@example.c"}.items():
         text = f"mail {address} now, or bob@example.org"

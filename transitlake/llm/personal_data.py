@@ -1,7 +1,7 @@
 """Find personal data in texts, also where it is disguised, and keep the original positions.
 
 A disguised text is rewritten in steps: look-alike characters become plain ones, invisible
-ones go, spelled digits become digits, and "at" and "dot" become signs. Each step notes which
+ones go, "at" and "dot" become signs, and so do spelled digits and a "plus" before them. Each step notes which
 source characters a rewritten piece came from, so what is found in the rewritten text maps
 back to a span of the source.
 """
@@ -43,9 +43,29 @@ _DIGIT = rf"(?:{'|'.join(DIGIT_WORDS)}|[0-9])"
 DIGIT_RUN = re.compile(rf"(?ai)\b{_DIGIT}(?:[\x20,.-]{{1,2}}{_DIGIT}\b){{6,}}")
 DIGIT_WORD = re.compile(rf"(?ai)\b(?:{'|'.join(DIGIT_WORDS)})\b")
 BRACKETED = re.compile(r"(?ai)\x20?[\[({<]\x20?(at|dot|plus|@|\.)\x20?[\])}>]\x20?")
-SPOKEN = re.compile(
-    r"(?ai)(?<![\w.%+-])([\w.%+-]+)\x20at\x20([\w-]+(?:(?:\x20dot\x20|\.)[\w-]+)*\x20dot\x20(?:com|de|edu|es|eu|fr|gov|info|io|net|org|uk))\b"
+_AT = r"(?:@|\x20at\x20|\x20?[\[({<]\x20?(?:at|@)\x20?[\])}>]\x20?)"
+_DOT = r"(?:\.|\x20dot\x20|\x20?[\[({<]\x20?(?:dot|\.)\x20?[\])}>]\x20?)"
+ADDRESS = re.compile(
+    rf"(?ai)(?<![\w.%+-])(?<!\x20dot\x20)([\w.%+-]++(?:\x20dot\x20[\w.%+-]++)*+)({_AT})([\w-]++(?:{_DOT}[\w-]++)++)"
 )
+HOST_PART = re.compile(rf"(?ai)({_DOT})([\w-]++)")
+SPOKEN_DOT = re.compile(r"(?ai)\x20dot\x20")
+PLUS = re.compile(r"(?ai)\bplus\x20(?=[0-9])")
+
+#: Endings of hosts: of countries, and general ones that are no usual words.
+ENDINGS = frozenset(
+    """ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch
+    ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp
+    gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk
+    lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe
+    pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg
+    th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw
+    aero app biz com coop dev edu gov info int mil mobi net org xyz""".split()
+)
+
+#: Endings that are also English words; in a wholly spoken address they count only where no word follows.
+WORDS = frozenset("am as at be by do in is it me my no so to us".split())
+
 SIGNS = {"at": "@", "dot": ".", "plus": "+", "@": "@", ".": "."}
 
 
@@ -135,9 +155,9 @@ def rewritten(text: str) -> Rewriting | None:
         plain.text = text.translate(PLAIN)  # one character for one, so positions hold
         plain.replace([(*m.span(), "") for m in re.finditer(f"[{INVISIBLE}]+", plain.text)])
     steps = (
-        lambda t: [(*m.span(), SIGNS[m[1].lower()]) for m in BRACKETED.finditer(t)],
-        lambda t: [c for m in SPOKEN.finditer(t) for c in _spoken(m)] if " dot " in t.lower() else [],
+        _signs,
         lambda t: [c for m in DIGIT_RUN.finditer(t) for c in _spelled(m)],
+        lambda t: [(*m.span(), "+") for m in PLUS.finditer(t)] if "plus" in t.lower() else [],
     )
     for step in steps:
         if changes := step(plain.text):
@@ -145,11 +165,32 @@ def rewritten(text: str) -> Rewriting | None:
     return None if plain.text == text else plain
 
 
+def _signs(text: str) -> list[tuple[int, int, str]]:
+    """The changes that turn bracketed and spoken signs into signs."""
+    bracketed = [(*m.span(), SIGNS[m[1].lower()]) for m in BRACKETED.finditer(text)]
+    if not bracketed and " dot " not in text.lower():
+        return []
+    return sorted([*bracketed, *(c for m in ADDRESS.finditer(text) for c in _spoken(m))])
+
+
 def _spoken(m: re.Match) -> list[tuple[int, int, str]]:
-    """The changes that turn `name at host dot org` into an address."""
-    host = m.start(2)
-    dots = [(host + d.start(), host + d.end(), ".") for d in re.finditer(r"(?ai)\x20dot\x20", m[2])]
-    return [(m.end(1), host, "@"), *dots]
+    """The changes that turn the spoken signs of `name at host dot org` into signs.
+
+    Each sign may also be plain or bracketed. The host ends with its last known ending. If it
+    has none, any letters end it, but only where an @ or a bracketed sign shows an address.
+    """
+    spoken_at = m[2].lower() == " at "
+    parts = list(HOST_PART.finditer(m.string, m.start(3), m.end(3)))
+    certain = not spoken_at or any(len(p[1]) > 1 and p[1].lower() != " dot " for p in parts)
+    followed = re.compile(r"\x20\w").match(m.string, m.end())
+    known = [p for p in parts if p[2].lower() in ENDINGS and (certain or p[2].lower() not in WORDS or (p is parts[-1] and not followed))]
+    last = known or [p for p in parts if certain and p[2].isalpha()]
+    if not last:
+        return []
+    dots = [(*d.span(), ".") for d in SPOKEN_DOT.finditer(m.string, m.start(1), last[-1].end())]
+    if not certain and not any(a > m.end(2) for a, *_ in dots):
+        return []  # as in "look at example.com"
+    return [*dots, (*m.span(2), "@")] if spoken_at else dots
 
 
 def _spelled(m: re.Match) -> list[tuple[int, int, str]]:
