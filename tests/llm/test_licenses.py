@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from tests.llm.test_decontamination import plain_words
-from transitlake.llm.licenses import PHRASES, license_templates, scan_licenses
+from transitlake.llm.licenses import PHRASES, license_templates, license_texts, scan_licenses
 
 FILLER = ["mit", "license", "general", "public", "apache", "the", "GNU", "x"]
 
@@ -34,5 +34,15 @@ def test_changed_notice_is_found_and_loose_words_are_not(spark):
     assert found[2] == []
 
 
+def test_full_texts_and_excerpts_are_found(spark):
+    texts = [(label, text) for label, text in license_texts()]
+    bodies = [(label, text.split("\n\n", 1)[1]) for label, text in texts if label in ("mit", "bsd", "isc", "zlib", "boost", "unlicense")]
+    expected = dict(enumerate(label for label, _ in [*texts, *bodies]))
+    docs = [(i, f"Some code. {text} More code.") for i, (_, text) in enumerate([*texts, *bodies])]
+    found = scan_licenses(spark.createDataFrame(docs, "doc_id long, text string"), license_templates(spark)).collect()
+    labels = {r["doc_id"]: {n["label"] for n in r["notices"] if not n["exact"]} - {"reserved"} for r in found}
+    assert labels == {i: {label} for i, label in expected.items()}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string"), license_templates(spark)).count() == 0
