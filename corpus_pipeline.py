@@ -30,12 +30,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies.
+    """Keep one row, that with the smallest id, of each group of near copies.
 
-    Documents without an id are in no group and stay.
+    Rows are told apart by numbers of their own, so copies that repeat an id or have none go
+    too. Rows with a NULL or empty text all stay.
     """
-    copies = group_near_duplicates(docs, percent=80).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    folder = new_folder(spark, "numbered")  # stored, so that a row keeps its number
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent=80)
+    placed = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = placed.groupBy("component_id").agg(smallest.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ def test_stages_keep_clean_documents_only(spark, tmp_path):
     docs = [(i, text(60), "en", "a", 0) for i in range(200)]
     docs += [(i, f"{text(30)} You gribblewort. {text(20)}", "en", "a", 0) for i in range(200, 260)]
     docs += [(300, docs[7][1] + " more", "en", "b", 0), (301, docs[7][1], None, None, None)]
+    docs += [docs[7], (None, docs[9][1], "en", "a", 0), (None, docs[9][1] + " more", "en", "a", 0)]
     docs += [(302, f"{text(10)} {passage} {text(10)}", "en", "a", 0), (303, f"{text(9)} mail a.b@example.org", "en", "a", 0)]
     docs += [(304, None, None, None, None), (None, "no id", None, None, None), (305, "", "en", "a", 0)]
     save = lambda rows, kind, name: spark.createDataFrame(rows, kind).write.parquet(str(tmp_path / f"{name}.parquet"))
