@@ -16,6 +16,8 @@ from transitlake.llm import fingerprints, language, personal_data, secrets, sent
 from transitlake.llm.decontamination import find_contamination
 from transitlake.llm.licenses import license_templates, scan_licenses
 from transitlake.llm.near_duplicates import group_near_duplicates
+from transitlake.llm.periodic_runs import add_periodic_runs
+from transitlake.llm.similar_vectors import group_similar_vectors
 from transitlake.plans.workspace import new_folder
 from transitlake.sources.tables import read_source
 
@@ -127,3 +129,28 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its group of near copies at a likeness of 0.85, and whether it stays."""
     found = group_near_duplicates(read_source(spark, root, "documents"), percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document, its periodic runs: how many, the one that repeats most often, and digests of all and of what is left."""
+    repeats = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]  # negative if `a` repeats more often
+    by_strength = lambda a, b: F.signum(F.coalesce(F.nullif(repeats(a, b), F.lit(0)), a["start"] - b["start"], F.lit(0))).cast("int")
+    best = F.get(F.array_sort("runs", by_strength), F.lit(0))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = add_periodic_runs(docs.select("doc_id", "text")).withColumn("best", best)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def similar_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per vector of `embeddings`, its links to others of its label at a cosine of 0.98, its group, and whether it stays."""
+    found = group_similar_vectors(read_source(spark, root, "embeddings"), threshold=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
