@@ -37,9 +37,11 @@ def test_pieces_equal_sentencepiece(texts):
 def test_words_add_up_to_the_whole_text(texts):
     definition = (FOLDER / "byte_bpe_50k.json").read_text(encoding="utf-8")
     whole = Tokenizer.from_str(definition)
-    whole.encode_special_tokens = True
-    ids = [np.frombuffer(i, "<u2").tolist() for i in byte_encoder(definition).encode(texts)]
-    assert ids == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    texts = [*texts, "a <|endoftext|> b", " <|endoftext|>"]
+    for names_are_text in (False, True):
+        whole.encode_special_tokens = names_are_text
+        ids = [np.frombuffer(i, "<u2").tolist() for i in byte_encoder(definition, names_are_text).encode(texts)]
+        assert ids == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_documents_encode_and_decode(spark, texts):
@@ -58,7 +60,6 @@ def test_store_gives_back_every_document(spark, texts, tmp_path):
     rows = [(i * 7919 % 10007, t, "x") for i, t in enumerate(texts)] + [(-1, None, None), (None, "no id", None), (-1, "again", None)]
     write_store(spark.createDataFrame(rows, "doc_id long, text string, ids string"), str(tmp_path / "store"), definition, end_id=2)
     whole = Tokenizer.from_str(definition)
-    whole.encode_special_tokens = True
     expected, start = [], 0
     for doc_id, text, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or "")):
         ids = [*whole.encode(text or "", add_special_tokens=False).ids, 2]

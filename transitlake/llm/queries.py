@@ -18,6 +18,7 @@ from transitlake.llm.licenses import license_templates, scan_licenses
 from transitlake.llm.near_duplicates import group_near_duplicates
 from transitlake.llm.periodic_runs import add_periodic_runs
 from transitlake.llm.similar_vectors import group_similar_vectors
+from transitlake.llm.tokenizer_alignment import align_tokenizers
 from transitlake.plans.workspace import new_folder
 from transitlake.sources.tables import read_source
 
@@ -154,3 +155,12 @@ def similar_vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per vector of `embeddings`, its links to others of its label at a cosine of 0.98, its group, and whether it stays."""
     found = group_similar_vectors(read_source(spark, root, "embeddings"), threshold=0.98)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how its tokens under two tokenizers overlap, and how usual its pairs are in all documents."""
+    definition = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
+    model = tokenizer_file("piece_bpe_32k.model").read_bytes()
+    found = align_tokenizers(spark, read_source(spark, root, "documents"), definition, model)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return found.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256")

@@ -20,6 +20,18 @@ def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, ROWS_AT_ONCE)
 
 
+def bounded(sizes: Sequence[int], most: int) -> Iterator[tuple[int, int]]:
+    """Starts and ends of successive rows whose `sizes` sum up to `most`, or of a single larger row."""
+    start, total = 0, 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > most:
+            yield start, i
+            start, total = i, 0
+        total += size
+    if len(sizes):
+        yield start, len(sizes)
+
+
 def add_text_columns(
     docs: DataFrame, columns: str, compute: Callable[[Sequence[str]], Sequence[Sequence]]
 ) -> DataFrame:

@@ -39,14 +39,18 @@ BLOCKS = """shard int, first_start long, n_ids long, first_doc long, last_doc lo
 
 
 @lru_cache(maxsize=2)
-def byte_encoder(definition: str) -> WordEncoder:
-    """An encoder for a byte-level BPE tokenizer without further steps, one per worker process."""
+def byte_encoder(definition: str, names_are_text: bool = False) -> WordEncoder:
+    """An encoder for a byte-level BPE tokenizer without further steps, one per worker process.
+
+    The name of a special token in a text is that token, or ordinary text if `names_are_text`.
+    """
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    tokenizer.encode_special_tokens = names_are_text
     read = json.loads(definition)
     simple = read["normalizer"] is None and read["pre_tokenizer"]["type"] == "ByteLevel" and not read["pre_tokenizer"]["add_prefix_space"]
     # A token may start or end inside a character; that part, shown as U+FFFD, is not looked for.
     crossing = [decoders.ByteLevel().decode([t]).strip("\ufffd") for t in tokenizer.get_vocab() if "Ġ" in t.lstrip("Ġ")]
+    crossing += [t.content for t in tokenizer.get_added_tokens_decoder().values() if not (t.special and names_are_text)]
     dtype = "<u2" if tokenizer.get_vocab_size() <= 2**16 else "<u4"
     return WordEncoder(tokenizer, tokenizer, "Ġ", dtype, splittable=simple, punctuated=True, crossing=crossing)
 
