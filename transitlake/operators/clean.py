@@ -1,17 +1,18 @@
 """Clean layer: raw stop events to typed, gap-filled stop events.
 
-Every step keeps the row count. The only shuffle is the trip window used by the gap
-fill; all other steps are projections fused into one generated stage.
+Every step keeps the row count. Only the gap fill, which looks back along each trip, shuffles
+rows; all other steps are projections fused into one generated stage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.times import anchor_time, time_bucket, time_of_day
+from transitlake.operators.trip_order import with_earlier_values
 from transitlake.schema import ARRIVAL, CLEAN_COLUMNS, DEPARTURE, MEASURES, TRIP
 
 # Lines whose missing group is the line itself.
@@ -64,39 +65,23 @@ def add_date_parts(df: DataFrame, col: str = "Business_Date") -> DataFrame:
     return df.withColumns({"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)})
 
 
-def trip_order(df: DataFrame, extra: Sequence[str] = ()) -> list[Column]:
-    """Order of stops within a trip, NULLs first, text by code point.
-
-    Sequence number first; departure time, station name and the measures break ties,
-    so the gap fill does not depend on input order. Columns absent from `df` are skipped.
-    """
-    keys = ["Stop_Sequence_Number", DEPARTURE, "Station_Name", *MEASURES, *extra]
-    return [F.col(c).asc_nulls_first() for c in keys if c in df.columns]
-
-
-def trip_window(df: DataFrame, by: Sequence[str] = TRIP, extra_order: Sequence[str] = ()):
-    """Window over one trip in stop order."""
-    return Window.partitionBy(*by).orderBy(*trip_order(df, extra_order))
+def _fill_gaps(df: DataFrame, cols: Iterable[str], by: Sequence[str], known: bool) -> DataFrame:
+    earlier = {f"_earlier_{c}": c for c in cols if c in df.columns}
+    filled = with_earlier_values(df, earlier, known, by)
+    return filled.withColumns({c: F.coalesce(c, new) for new, c in earlier.items()}).drop(*earlier)
 
 
 def fill_previous(df: DataFrame, cols: Iterable[str] = MEASURES, by: Sequence[str] = TRIP) -> DataFrame:
     """A NULL measure takes the previous stop's value as it was before filling (one step only).
 
-    So `5, NULL, NULL` becomes `5, 5, NULL`. All measures share one window, so this is
-    one shuffle on the trip key and one sort.
+    So `5, NULL, NULL` becomes `5, 5, NULL`.
     """
-    w = trip_window(df, by)
-    present = [c for c in cols if c in df.columns]
-    return df.withColumns({c: F.coalesce(F.col(c), F.lag(c).over(w)) for c in present})
+    return _fill_gaps(df, cols, by, known=False)
 
 
 def fill_forward(df: DataFrame, cols: Iterable[str] = MEASURES, by: Sequence[str] = TRIP) -> DataFrame:
     """A NULL measure takes the last non-NULL earlier value of its trip; runs fill throughout."""
-    w = trip_window(df, by).rowsBetween(Window.unboundedPreceding, -1)
-    present = [c for c in cols if c in df.columns]
-    return df.withColumns(
-        {c: F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(w)) for c in present}
-    )
+    return _fill_gaps(df, cols, by, known=True)
 
 
 def fill_first_stop(df: DataFrame, first: int = 1) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.validity import is_clock_time, is_iso_date, is_present
-from transitlake.operators.clean import trip_order
+from transitlake.operators.trip_order import PLACE, with_earlier_values
 from transitlake.schema import ARRIVAL, MEASURES, RAW_COLUMNS, TRIP
 
 # Expected position box of the network, degrees; the edges are inside.
@@ -151,13 +151,9 @@ def reconcile(before: DataFrame, after: DataFrame, required: Sequence[str] = RAW
 
 
 def time_regressions(clean: DataFrame, ts: str = ARRIVAL, by: Sequence[str] = TRIP) -> DataFrame:
-    """Rows whose time is strictly earlier than the previous row's in trip order.
-
-    The window is partitioned by trip, so the work spreads over trips; a trip has a few
-    dozen stops at most.
-    """
-    w = Window.partitionBy(*by).orderBy(*trip_order(clean, extra=(ts,)))
-    prev = clean.select(*by, "Stop_Sequence_Number", "Station_Name", ts, F.lag(ts).over(w).alias("Previous_Arrival"))
+    """Rows whose time is strictly earlier than the previous row's in trip order."""
+    columns = dict.fromkeys(c for c in [*by, *PLACE, *MEASURES, ts] if c in clean.columns)
+    prev = with_earlier_values(clean.select(*columns), {"Previous_Arrival": ts}, by=by, ties=(ts,))
     return prev.where(F.col(ts) < F.col("Previous_Arrival")).select(
         "Business_Date", "Train_Number", "Mode", "Stop_Sequence_Number", "Station_Name", ts, "Previous_Arrival"
     )

@@ -1,8 +1,8 @@
 """Whole-layer jobs: raw stop events to a stored clean layer, star schema and marts.
 
-Each layer reads only what the layer before it stored, so a stopped refresh can be rerun
-from the start and leaves the same tables: every write is a full overwrite of a table
-that the same job does not read.
+Each layer reads only what the layer before it stored. All tables of a job are published
+together once the last one is complete, so a job that stops half way changes nothing, and
+running it again leaves the same tables.
 """
 
 from __future__ import annotations
@@ -13,59 +13,33 @@ from pyspark.sql import functions as F
 from transitlake.operators.clean import build_clean
 from transitlake.operators.marts import build_marts
 from transitlake.operators.star import build_star
-from transitlake.schema import DIMENSIONS, FACT, MARTS
-from transitlake.sources.tables import read_table, write_partitioned, write_table
+from transitlake.schema import DIMENSION_ORDER, DIMENSIONS, FACT, MARTS
+from transitlake.sources.versions import TableStore, Update
 
 CLEAN_TABLE = "clean_stop_events"
 
 
-def store_clean(raw: DataFrame, root: str, fill: str = "previous") -> str:
-    """Build the clean layer and replace `<root>/clean_stop_events`, partitioned by date parts."""
-    path = f"{root.rstrip('/')}/{CLEAN_TABLE}"
-    write_partitioned(build_clean(raw, fill), path)
-    return path
+def store_clean(change: Update, raw: DataFrame, fill: str = "previous") -> DataFrame:
+    """Write the clean layer, one folder per date, and return it as stored."""
+    change.replace(CLEAN_TABLE, build_clean(raw, fill), by=["year", "month", "day"])
+    return change.read(CLEAN_TABLE)
 
 
-def load_clean(spark: SparkSession, root: str) -> DataFrame:
-    """The stored clean layer with columns in clean-layer order (partition columns included)."""
-    from transitlake.schema import CLEAN_COLUMNS
-
-    stored = read_table(spark, root, CLEAN_TABLE)
-    extras = [c for c in stored.columns if c not in CLEAN_COLUMNS]
-    return stored.select(*CLEAN_COLUMNS, *extras)
-
-
-def store_star(clean: DataFrame, root: str) -> dict[str, str]:
-    """Build and replace the seven dimensions and the fact under `root`."""
-    paths = {}
+def store_star(change: Update, clean: DataFrame) -> dict[str, DataFrame]:
+    """Write the fact and the seven dimensions, each sorted by its natural key, and return them as stored."""
     for name, df in build_star(clean).items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_table(df, path)
-        paths[name] = path
-    return paths
-
+        change.replace(name, df, sort=DIMENSION_ORDER.get(name, ()))
+    return {name: change.read(name) for name in [*DIMENSIONS, FACT]}
 
-def load_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The stored star tables by name."""
-    return {name: read_table(spark, root, name) for name in [*DIMENSIONS, FACT]}
 
-
-def store_marts(star: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Build and replace the three marts under `root`."""
-    paths = {}
+def store_marts(change: Update, star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the three marts and return them as stored."""
     for name, df in build_marts(star).items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_table(df, path)
-        paths[name] = path
-    return paths
-
-
-def load_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The stored marts by name."""
-    return {name: read_table(spark, root, name) for name in MARTS}
+        change.replace(name, df)
+    return {name: change.read(name) for name in MARTS}
 
 
-def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: `table_name` and `row_count`, counted by Spark in one job.
 
     The counts are unioned lazily, so they run as one job over the stored tables.
@@ -83,18 +57,11 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def refresh_layers(spark: SparkSession, raw: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Full refresh in layer order: clean, then star from the stored clean, then marts.
+    """Full refresh of the store at `root` in layer order: clean, then star, then marts.
 
-    Returns every stored table re-read from storage. Rerunning, or rerunning after a stop
-    at any point, overwrites each table whole from the stored layer before it, so the
-    result is the same.
+    Returns every stored table by name.
     """
-    store_clean(raw, root)
-    clean = load_clean(spark, root)
-    store_star(clean, root)
-    star = load_star(spark, root)
-    store_marts(star, root)
-    tables = {CLEAN_TABLE: load_clean(spark, root)}
-    tables.update(load_star(spark, root))
-    tables.update(load_marts(spark, root))
-    return tables
+    store = TableStore(spark, root)
+    with store.update() as change:
+        store_marts(change, store_star(change, store_clean(change, raw)))
+    return {name: store.read(name) for name in [CLEAN_TABLE, *DIMENSIONS, FACT, *MARTS]}

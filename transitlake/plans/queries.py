@@ -2,8 +2,7 @@
 
 A query reads the delivered Parquet tables under `root` (`stop_events.parquet` and so
 on), runs the operators and returns a lazy DataFrame. Jobs that store tables write
-them under a fresh folder in the session's shared checkpoint folder and return what
-they stored, read back.
+them under the session's shared checkpoint folder and return what they stored, read back.
 """
 
 from __future__ import annotations
@@ -16,10 +15,11 @@ from transitlake.operators import clean as clean_ops
 from transitlake.operators import marts as mart_ops
 from transitlake.operators import star as star_ops
 from transitlake.plans import layers
-from transitlake.plans.workspace import new_folder
-from transitlake.schema import MEASURES
+from transitlake.plans.workspace import lasting_folder, new_folder
+from transitlake.schema import DIMENSIONS, FACT, MARTS, MEASURES
 from transitlake.sources import csv_files, deliveries, stores
 from transitlake.sources.tables import read_source, write_table
+from transitlake.sources.versions import TableStore
 
 # The delivered tables of one extract.
 DELIVERED_TABLES = ("stop_events", "feed_files", "feed_lines", "stop_observations", "stops")
@@ -40,21 +40,28 @@ def star_schema(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return star_ops.build_star(clean_layer(spark, root))
 
 
+def job_store(spark: SparkSession, name: str, root: str) -> TableStore:
+    """The tables that the job `name` keeps for the source folder `root`, run after run."""
+    return TableStore(spark, lasting_folder(spark, name, root))
+
+
 # Clean layer -----------------------------------------------------------------------
 
 
 def build_clean_stop_events(spark: SparkSession, root: str) -> DataFrame:
     """Store the clean layer partitioned by year, month and day, and return it."""
-    folder = new_folder(spark, "clean")
-    layers.store_clean(stop_events(spark, root), folder)
-    return layers.load_clean(spark, folder)
+    store = job_store(spark, "clean", root)
+    with store.update() as change:
+        layers.store_clean(change, stop_events(spark, root))
+    return store.read(layers.CLEAN_TABLE)
 
 
 def build_clean_stop_events_forward_fill(spark: SparkSession, root: str) -> DataFrame:
     """Store the clean layer with the last-value gap fill and return its key columns."""
-    folder = new_folder(spark, "clean-forward")
-    layers.store_clean(stop_events(spark, root), folder, fill="forward")
-    return layers.load_clean(spark, folder).select(
+    store = job_store(spark, "clean-forward", root)
+    with store.update() as change:
+        layers.store_clean(change, stop_events(spark, root), fill="forward")
+    return store.read(layers.CLEAN_TABLE).select(
         "Business_Date",
         "Train_Number",
         "Mode",
@@ -109,11 +116,18 @@ def denormalized_stop_events(spark: SparkSession, root: str) -> DataFrame:
     return star_ops.denormalize(star_schema(spark, root))
 
 
+def stored_star(spark: SparkSession, root: str, name: str) -> TableStore:
+    """Build the star schema anew in the store of the job `name`, over a stored clean layer."""
+    store = job_store(spark, name, root)
+    with store.update() as change:
+        layers.store_star(change, layers.store_clean(change, stop_events(spark, root)))
+    return store
+
+
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Store the seven dimensions and the fact; report each stored table's row count."""
-    folder = new_folder(spark, "star")
-    layers.store_star(clean_layer(spark, root), folder)
-    return layers.row_counts(spark, layers.load_star(spark, folder))
+    store = stored_star(spark, root, "star")
+    return layers.row_counts({name: store.read(name) for name in [*DIMENSIONS, FACT]})
 
 
 # Marts -----------------------------------------------------------------------------
@@ -141,16 +155,13 @@ def high_load_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Store the star schema, build the marts from the stored star, report mart row counts."""
-    folder = new_folder(spark, "marts")
-    layers.store_star(clean_layer(spark, root), folder)
-    layers.store_marts(layers.load_star(spark, folder), folder)
-    return layers.row_counts(spark, layers.load_marts(spark, folder))
+    stored = layers.refresh_layers(spark, stop_events(spark, root), lasting_folder(spark, "marts", root))
+    return layers.row_counts({name: stored[name] for name in MARTS})
 
 
 def refresh_ridership_layers(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh through every layer; report each stored table's row count."""
-    folder = new_folder(spark, "refresh")
-    return layers.row_counts(spark, layers.refresh_layers(spark, stop_events(spark, root), folder))
+    return layers.row_counts(layers.refresh_layers(spark, stop_events(spark, root), lasting_folder(spark, "refresh", root)))
 
 
 # Raw layer profiling and quality -----------------------------------------------------

@@ -6,6 +6,7 @@ machine-local temporary folder, so a lost executor or a restarted driver finds t
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,3 +23,8 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared root for one run of one job."""
     return f"{shared_root(spark)}/transitlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the shared root that a job always uses for the same source folder."""
+    return f"{shared_root(spark)}/transitlake/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"

@@ -81,6 +81,16 @@ DIMENSIONS = [
     "dim_direction",
     "dim_mode",
 ]
+# Natural keys of the dimensions, by which the stored tables are sorted.
+DIMENSION_ORDER = {
+    "dim_date": ["Business_Date"],
+    "dim_time_bucket": ["Time_Bucket"],
+    "dim_train": ["Train_Number", "Mode"],
+    "dim_station": ["Station_Name"],
+    "dim_line": ["Line_Name"],
+    "dim_direction": ["Direction"],
+    "dim_mode": ["Mode"],
+}
 FACT = "fact_train"
 MARTS = ["station_peaks", "network_trend", "high_load_incidents"]
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,37 +10,6 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan a table this library stored at `<root>/<name>`.
-
-    Partition columns of a partitioned table are included; filters on them prune folders.
-    """
-    return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}")
-
-
-def write_partitioned(
-    df: DataFrame,
-    path: str,
-    by: Iterable[str] = ("year", "month", "day"),
-    fmt: str = "parquet",
-) -> None:
-    """Replace a whole table at `path`, one folder per value of the `by` columns.
-
-    A rebalance on the partition columns lets adaptive execution split a large day
-    across several tasks and merge small ones, so neither a busy day nor a quiet one
-    produces a bad file size. Rows are sorted within files by the partition columns.
-    """
-    by = list(by)
-    (
-        df.hint("rebalance", *by)
-        .sortWithinPartitions(*by)
-        .write.mode("overwrite")
-        .partitionBy(*by)
-        .format(fmt)
-        .save(path)
-    )
-
-
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a whole unpartitioned table at `path`.
 
@@ -50,19 +17,3 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     old files before the new ones are complete.
     """
     df.write.mode("overwrite").format(fmt).save(path)
-
-
-def write_tables(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, str]:
-    """Replace each named table under `root`; returns the path of each table."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_table(df, path, fmt)
-        paths[name] = path
-    return paths
-
-
-def register_views(tables: Mapping[str, DataFrame]) -> None:
-    """Expose tables to `spark.sql` by name as temporary views."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
