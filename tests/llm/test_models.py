@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from transitlake.llm import language, toxicity
 
@@ -60,3 +61,14 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert [docs[-1][1][s["start"] : s["end"]] for s in found[1002]["offending"]] == [" You gribblewort"]
     blank = toxicity.train(table, marks.limit(0))
     assert toxicity.score_toxicity(table, blank).where("score >= 0.5").count() == 0
+
+
+def test_copies_of_a_text_teach_a_language_once(spark):
+    draw = random.Random(9)
+    rows = [(sentence(draw, "aa", 9), "aa")] * 500 + [(sentence(draw, lang, 9), lang) for lang in ("aa", "bb") for _ in range(40)]
+    learned = []
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(language, "fit", lambda vectors, names: learned.extend(names))
+        language.train(spark.createDataFrame(rows, "text string, lang string"), rows=60)
+        language.train(spark.createDataFrame(rows[:520], "text string, lang string"), rows=60)
+    assert sorted(learned[:60]) == ["aa"] * 30 + ["bb"] * 30 and learned[60:] == ["aa"] * 21

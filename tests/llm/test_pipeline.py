@@ -33,3 +33,17 @@ def test_stages_take_an_empty_table(spark, tmp_path):
     for name, kind in kinds.items():
         spark.createDataFrame([], kind).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_columns_that_the_operators_use_keep_their_values(spark, tmp_path):
+    own = {"score": 5, "text_key": 6, "row": 7, "rest": 8, "leaked": 9, "redacted": 10, "part": 11, "doc": 12}
+    rows = [(i, f"one text of number w{i} mail a{i}@example.org", *own.values()) for i in range(30)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *(f"{c} int" for c in own)]))
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, "other words")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", *own]
+    found = docs.collect()
+    assert len(found) == 30 and all(r[c] == v for r in found for c, v in own.items())
+    assert {r["text"] for r in found} == {f"one text of number w{i} mail [EMAIL]" for i in range(30)}

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.rows import add_text_columns
@@ -21,7 +21,7 @@ from transitlake.llm.rows import add_text_columns
 #: Slots that trigrams are hashed to.
 SLOTS = 4096
 
-#: About so many labelled texts are learned from at most, in equal parts per language.
+#: So many labelled texts are learned from at most, in equal parts per language.
 TRAINING_ROWS = 3000
 
 #: A text is ambiguous if the best two languages' scores are closer than this.
@@ -106,21 +106,24 @@ def fit(vectors: np.ndarray, names: list[str]) -> LanguageModel:
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learn from `text` and `lang`; rows without either, or without a letter, teach nothing.
 
-    Every language gives about rows / (number of languages) whole texts, chosen by a hash of
-    the text, or all that it has. Only their trigram vectors reach the driver.
+    Every language gives rows / (number of languages) different whole texts at most, those
+    with the smallest hashes. Only their trigram vectors reach the driver.
     """
-    labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
+    labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang", F.xxhash64("text").alias("key"))
+    languages = labelled.select("lang").distinct().count()
+    if not languages:
         return fit(np.zeros((0, SLOTS), np.float32), [])
-    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, rows / len(sizes) / n)))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(2**30)) / 2**30 < F.element_at(shares, F.col("lang"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))  # each task keeps the first places only
+    first = labelled.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= max(1, rows // languages))
+    last = {r["lang"]: r["key"] for r in first.groupBy("lang").agg(F.max("key").alias("key")).collect()}
+    limits = F.create_map(*(F.lit(x) for item in last.items() for x in item))
+    chosen = labelled.where(F.col("key") <= F.element_at(limits, F.col("lang"))).groupBy("lang", "key").agg(F.first("text").alias("text"))
 
     def vectors(texts):
         made = [trigram_vector(t) for t in texts]
         return [[None if v is None else v.astype(np.float16).tobytes() for v in made]]
 
-    found = add_text_columns(labelled.select("text", "lang").where(chosen), "trigrams binary", vectors)
+    found = add_text_columns(chosen, "trigrams binary", vectors)
     found = found.where(F.col("trigrams").isNotNull()).select("lang", "trigrams").collect()
     found.sort(key=lambda r: (r["lang"], bytes(r["trigrams"])))  # the same model whichever task ends first
     inputs = np.array([np.frombuffer(r["trigrams"], np.float16) for r in found], np.float32).reshape(-1, SLOTS)

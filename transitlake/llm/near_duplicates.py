@@ -242,6 +242,9 @@ def _across(differences: DataFrame, groups: DataFrame, percent: int) -> DataFram
     last_first = Window.partitionBy("pivot", "id").orderBy(F.desc("holders"), "shingle")
     ranked = listed.join(holders, ["pivot", "shingle"]).withColumn("weight", 2 * (100 + percent) * F.row_number().over(last_first))
     ranked = ranked.where("holders > 1 AND weight >= excess - limit").drop("holders").checkpoint()
+    # Where all are in one component, nothing is left to find; such keys may have very many rows.
+    mixed_keys = ranked.groupBy("pivot", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    ranked = ranked.join(mixed_keys.select("pivot", "shingle"), ["pivot", "shingle"])
     a = ranked.where("outside").select("pivot", "shingle", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "excess", "weight")))
     b = ranked.where("weight > excess + limit").drop("limit")
     enough = F.least("weight", "weight_a") >= F.col("excess") + F.col("excess_a")

@@ -15,11 +15,12 @@ from bisect import bisect_right
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.rows import add_text_columns
+from transitlake.llm.rows import add_text_columns, packed, unpacked
+from transitlake.llm.spans import Spans
 
 EMAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -212,10 +213,10 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
     plain = rewritten(text)
     if plain is None:
         return sorted(base, key=lambda s: (s[0], KINDS.index(s[2])))
-    more = set()
+    more, known = set(), Spans(base)
     for a, b, kind in base_spans(plain.text):
         start, end = plain.source(a), plain.source(b, end=True)
-        if not any(s <= start and end <= e for s, e, _ in base):
+        if not known.cover(start, end):
             more.add((start, end, f"hidden_{kind}"))
     return sorted([*base, *more], key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
@@ -245,5 +246,5 @@ def redact(text: str) -> str:
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """`docs` with personal data in `text` replaced by its kind; a NULL text stays NULL."""
-    redacted = add_text_columns(docs, "redacted string", lambda texts: [[redact(t) for t in texts]])
-    return redacted.withColumn("text", F.when(F.col("text").isNotNull(), F.col("redacted"))).drop("redacted")
+    redacted = add_text_columns(packed(docs), "redacted string", lambda texts: [[redact(t) for t in texts]])
+    return unpacked(redacted.withColumn("text", F.when(F.col("text").isNotNull(), F.col("redacted"))), docs)

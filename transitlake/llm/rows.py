@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,20 @@ def bounded(sizes: Sequence[int], most: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text` of the documents, and all but the text in `rest`.
+
+    So their own columns can't clash with those that an operator adds.
+    """
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    return docs.select("doc_id", "text", rest.alias("rest"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns that `docs` had before it was packed."""
+    return rows.select(*(c if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns))
+
+
 def add_text_columns(
     docs: DataFrame, columns: str, compute: Callable[[Sequence[str]], Sequence[Sequence]]
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 
 from transitlake.llm.rows import add_text_columns
+from transitlake.llm.spans import Spans
 
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -92,7 +93,8 @@ def assigned_secrets(text: str) -> list[tuple[int, int, float]]:
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """All spans by start, then kind; a literal that touches a fixed pattern's match is left out."""
     base = base_spans(text)
-    more = [(a, b, "literal") for a, b, _ in assigned_secrets(text) if not any(a < e and s < b for s, e, _ in base)]
+    known = Spans(base)
+    more = [(a, b, "literal") for a, b, _ in assigned_secrets(text) if not known.overlap(a, b)]
     return sorted(base + more, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

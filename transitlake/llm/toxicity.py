@@ -65,13 +65,12 @@ class ToxicityModel:
         lowered = text.lower()
         if len(lowered) != len(text):  # a few letters change length; keep positions right
             lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-        found: dict[tuple[int, int], set[str]] = {}
-        for word, parts in self.known(set(WORD.findall(lowered))).items():
-            for m in re.finditer(rf"(?<![^\W_]){re.escape(word)}(?![^\W_])", lowered):
-                start = max(lowered.rfind(c, 0, m.start()) for c in ".!?\n") + 1
-                end = SENTENCE.match(lowered, start).end()
-                found.setdefault((start, end), set()).update(parts)
-        return [(a, b, _odds(BIAS + sum(self.weights[x] for x in parts))) for (a, b), parts in sorted(found.items())]
+        known = self.known(set(WORD.findall(lowered)))
+        found = []
+        for m in SENTENCE.finditer(lowered) if known else ():
+            if parts := set().union(*(known[w] for w in WORD.findall(m[0]) if w in known)):
+                found.append((*m.span(), _odds(BIAS + sum(self.weights[x] for x in parts))))
+        return found
 
     def score(self, sentences: list[tuple[int, int, float]]) -> float:
         """Noisy-or of the sentences and the leak."""
