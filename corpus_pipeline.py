@@ -18,6 +18,7 @@ from transitlake.llm.decontamination import find_contamination
 from transitlake.llm.near_duplicates import group_near_duplicates
 from transitlake.llm.personal_data import redact_personal_data
 from transitlake.llm.queries import tokenizer_file
+from transitlake.llm.rows import packed, unpacked
 from transitlake.llm.words import join_documents
 from transitlake.plans.workspace import new_folder
 from transitlake.sources.tables import read_source
@@ -26,7 +27,7 @@ from transitlake.sources.tables import read_source
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are toxic more likely than not, as the labels teach it."""
     model = toxicity.train(docs, read_source(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return unpacked(toxicity.score_toxicity(packed(docs), model).where("score < 0.5"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,20 +37,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     too. Rows with a NULL or empty text all stay.
     """
     folder = new_folder(spark, "numbered")  # stored, so that a row keeps its number
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    packed(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    groups = group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent=80)
-    placed = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = placed.groupBy("component_id").agg(smallest.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    groups = group_near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), percent=80)
+    placed = rows.select("row", "doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = placed.groupBy("component_id").agg(smallest.alias("first")).select("first.row")
+    return unpacked(rows.join(kept, "row", "left_semi"), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that repeat a passage of a benchmark item."""
     found = find_contamination(docs, read_source(spark, sf_dir, "benchmark")).where("n_hit > 0")
     leaked = found.select("doc_id", "text_key", F.lit(True).alias("leaked")).distinct()
-    return join_documents(docs.withColumn("text_key", F.xxhash64("text")), leaked).where("leaked IS NULL").select(*docs.columns)
+    return unpacked(join_documents(packed(docs).withColumn("text_key", F.xxhash64("text")), leaked).where("leaked IS NULL"), docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
