@@ -80,7 +80,11 @@ def station_peaks(
     Averages are over the dates where the daily value is not NULL, rounded half away from
     zero to one decimal; stations with no peak value get 0.
     """
-    daily = station_daily_peaks(star, am, pm, day_type)
+    return summarise_peaks(station_daily_peaks(star, am, pm, day_type), am, pm)
+
+
+def summarise_peaks(daily: DataFrame, am: tuple[int, int] = AM_PEAK, pm: tuple[int, int] = PM_PEAK) -> DataFrame:
+    """`station_peaks` from the daily sums of `station_daily_peaks`."""
     aggs = [F.round(F.coalesce(F.avg(c), F.lit(0.0)), 1).alias(f"Avg_{c}") for c in PEAK_MEASURES]
     aggs += [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"Total_{c}") for c in PEAK_MEASURES]
     return daily.groupBy("Station_Key", "Station_Name").agg(*aggs).withColumns(
@@ -138,7 +142,11 @@ def network_trend(
     star: dict[str, DataFrame], rows: int = 7, threshold: float = 0.2, reset: str | None = "month"
 ) -> DataFrame:
     """Daily totals, rolling means and deviation flags for boardings and alightings."""
-    daily = daily_totals(star)
+    return trend_of(daily_totals(star), rows, threshold, reset)
+
+
+def trend_of(daily: DataFrame, rows: int = 7, threshold: float = 0.2, reset: str | None = "month") -> DataFrame:
+    """`network_trend` from the totals of each date."""
     rolled = rolling_mean(daily, ["Total_Boardings", "Total_Alightings"], rows, reset)
     return rolled.select(
         "Business_Date",
@@ -161,17 +169,30 @@ def above_share_of_max(df: DataFrame, col: str, share: tuple[int, int] = (3, 4))
     return df.where(F.col(col).cast("long") * share[1] > top * share[0])
 
 
+def load_counts(star: dict[str, DataFrame]) -> DataFrame:
+    """Per date, station and departure load, `Stops` with that load.
+
+    Its `Date_Key` and `Station_Key` are NULL for loads that count only towards the network's maximum.
+    """
+    known = F.col("Date_Key").isNotNull() & F.col("Station_Key").isNotNull()
+    keys = [F.when(known, F.col(k)).alias(k) for k in ("Date_Key", "Station_Key")]
+    loads = star["fact_train"].where(F.col("Passenger_Departure_Load").isNotNull()).select(*keys, "Passenger_Departure_Load")
+    return loads.groupBy(*loads.columns).agg(F.count(F.lit(1)).alias("Stops"))
+
+
 def high_load_incidents(star: dict[str, DataFrame], share: tuple[int, int] = (3, 4)) -> DataFrame:
     """Per date and station, stops whose departure load is above 75% of the network maximum.
 
     Ordered by date, then incident count descending, then station name.
     """
-    fact = star["fact_train"]
-    incidents = above_share_of_max(fact, "Passenger_Departure_Load", share).where(
-        F.col("Date_Key").isNotNull() & F.col("Station_Key").isNotNull()
-    )
+    return incidents_of(load_counts(star), star, share)
+
+
+def incidents_of(loads: DataFrame, star: dict[str, DataFrame], share: tuple[int, int] = (3, 4)) -> DataFrame:
+    """`high_load_incidents` from counted loads; the maximum and the counts share one aggregation of the fact."""
+    incidents = above_share_of_max(loads, "Passenger_Departure_Load", share).where("Date_Key IS NOT NULL")
     counts = incidents.groupBy("Date_Key", "Station_Key").agg(
-        F.count(F.lit(1)).alias("Incident_Count"),
+        F.sum("Stops").alias("Incident_Count"),
         F.max("Passenger_Departure_Load").alias("Max_Departure_Load"),
     )
     stations = key_lookup(star["dim_station"], "Station_Key", "Station_Name")

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from transitlake.functions.keys import date_key, natural_key, surrogate_key
 from transitlake.functions.labels import decode_direction
 from transitlake.functions.times import bucket_label
-from transitlake.schema import ARRIVAL, DEPARTURE, MEASURES
+from transitlake.schema import ARRIVAL, DEPARTURE, DIMENSION_ATTRIBUTES, MEASURES
 
 
 def dim_date(clean: DataFrame) -> DataFrame:
     """`Date_Key` (yyyyMMdd) and each distinct calendar tuple observed, NULL date included."""
-    cols = ["Business_Date", "Day_of_Week", "Day_Type", "year", "month", "day"]
+    cols = ["Business_Date", *DIMENSION_ATTRIBUTES["dim_date"]]
     return clean.select(*cols).distinct().select(date_key("Business_Date").alias("Date_Key"), *cols)
 
 
@@ -45,19 +45,17 @@ def _keyed_dimension(clean: DataFrame, key: str, key_cols: list[str], attrs: lis
 
 def dim_train(clean: DataFrame) -> DataFrame:
     """Distinct train attribute tuples; `Train_Key` depends on (Train_Number, Mode) only."""
-    attrs = ["Line_Name", "Group", "Direction", "Origin_Station", "Destination_Station"]
-    return _keyed_dimension(clean, "Train_Key", ["Train_Number", "Mode"], attrs)
+    return _keyed_dimension(clean, "Train_Key", ["Train_Number", "Mode"], DIMENSION_ATTRIBUTES["dim_train"])
 
 
 def dim_station(clean: DataFrame) -> DataFrame:
     """Distinct station position tuples; `Station_Key` depends on the name only."""
-    attrs = ["Station_Latitude", "Station_Longitude", "Station_Chainage"]
-    return _keyed_dimension(clean, "Station_Key", ["Station_Name"], attrs)
+    return _keyed_dimension(clean, "Station_Key", ["Station_Name"], DIMENSION_ATTRIBUTES["dim_station"])
 
 
 def dim_line(clean: DataFrame) -> DataFrame:
     """Distinct (line, group) pairs; `Line_Key` depends on the line name only."""
-    return _keyed_dimension(clean, "Line_Key", ["Line_Name"], ["Group"])
+    return _keyed_dimension(clean, "Line_Key", ["Line_Name"], DIMENSION_ATTRIBUTES["dim_line"])
 
 
 def dim_direction(clean: DataFrame) -> DataFrame:

@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.operators import analytics, profiling, quality, sampling
+from transitlake.operators import analytics, delivery_reports, forecast, profiling, quality, sampling, trips, unique_dimensions
 from transitlake.operators import clean as clean_ops
 from transitlake.operators import marts as mart_ops
 from transitlake.operators import star as star_ops
-from transitlake.plans import layers
+from transitlake.plans import cube, incremental, layers
 from transitlake.plans.workspace import lasting_folder, new_folder
-from transitlake.schema import DIMENSIONS, FACT, MARTS, MEASURES
-from transitlake.sources import csv_files, deliveries, stores
+from transitlake.schema import DIMENSION_ATTRIBUTES, DIMENSION_ORDER, DIMENSIONS, FACT, MARTS, MEASURES
+from transitlake.sources import csv_files, deliveries
+from transitlake.sources.delivery_tables import CURRENT, LANDED, RECORDS, land_new_lines, merge_into_current
 from transitlake.sources.tables import read_source, write_table
 from transitlake.sources.versions import TableStore
 
@@ -130,6 +131,22 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return layers.row_counts({name: store.read(name) for name in [*DIMENSIONS, FACT]})
 
 
+def build_unique_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the seven dimensions with one row per key, and return the settled attributes as text."""
+    store = job_store(spark, "unique-dimensions", root)
+    with store.update() as change:
+        clean = layers.store_clean(change, stop_events(spark, root))
+        for name, df in (star_ops.build_star(clean) | unique_dimensions.unique_dimensions(clean)).items():
+            if name in DIMENSIONS:
+                change.replace(name, df, sort=DIMENSION_ORDER[name])
+    return unique_dimensions.attribute_list({name: store.read(name) for name in DIMENSION_ATTRIBUTES})
+
+
+def ridership_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Total ridership for any combination of station, line, direction and departure half hour."""
+    return cube.ridership_cube(stored_star(spark, root, "cube"))
+
+
 # Marts -----------------------------------------------------------------------------
 
 
@@ -357,6 +374,18 @@ def approx_departure_load_quantiles(spark: SparkSession, root: str) -> DataFrame
     return analytics.approx_load_quantiles(clean_layer(spark, root))
 
 
+def origin_destination_flows(spark: SparkSession, root: str) -> DataFrame:
+    return trips.origin_destination_flows(clean_layer(spark, root))
+
+
+def forecast_station_boardings(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_station_boardings(clean_layer(spark, root))
+
+
+def trip_run_times(spark: SparkSession, root: str) -> DataFrame:
+    return trips.trip_run_times(stop_events(spark, root))
+
+
 # Samples and previews ----------------------------------------------------------------
 
 SAMPLE_COLUMNS = [
@@ -415,7 +444,7 @@ def land_raw_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Land every accepted file as delivered, store its records as the raw table, and return that table."""
     files, lines = feed(spark, root)
     folder = new_folder(spark, "landing")
-    stores.land_files(lines, files, f"{folder}/files")
+    deliveries.land_files(lines, files, f"{folder}/files")
     write_table(deliveries.land_records(lines, files), f"{folder}/raw")
     return spark.read.parquet(f"{folder}/raw")
 
@@ -446,16 +475,48 @@ def read_csv_tolerant(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_stop_events_from_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert every delivered record into a stored current table and return the table.
+    """Upsert every record that was not delivered before into the stored current table, and return the table."""
+    files, lines = feed(spark, root)
+    store = job_store(spark, "current", root)
+    with store.update() as change:
+        records = land_new_lines(change, lines, files)
+        if records is not None:
+            merge_into_current(change, records, files)
+    return deliveries.current_view(store.read(CURRENT))
+
+
+def refresh_marts_from_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh all layers for the business dates of new deliveries, and return each station's peaks."""
+    files, lines = feed(spark, root)
+    store = job_store(spark, "deliveries", root)
+    incremental.refresh_from_deliveries(store, lines, files)
+    peaks = [f"{total}_{c}" for total in ("Avg", "Total") for c in mart_ops.PEAK_MEASURES]
+    return store.read("station_peaks").select("Station_Name", *peaks)
+
 
-    The typed records are stored first and the merge reads them back: the merge filters on
-    the parsed fields, and over the lazy parse every such filter would repeat the parse.
-    """
+def landed_store(spark: SparkSession, root: str, name: str) -> TableStore:
+    """The store of the job `name` with all delivered lines landed, those from earlier runs as they are."""
     files, lines = feed(spark, root)
-    folder = new_folder(spark, "current")
-    write_table(deliveries.type_records(deliveries.land_records(lines, files)), f"{folder}/typed")
-    typed = spark.read.parquet(f"{folder}/typed")
-    return stores.upsert_current(spark, f"{folder}/table", f"{folder}/staging", typed, files)
+    store = job_store(spark, name, root)
+    with store.update() as change:
+        land_new_lines(change, lines, files)
+    return store
+
+
+def delivery_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file and business date, how the file changed the published counts."""
+    return delivery_reports.delivery_impact(landed_store(spark, root, "impact").read(RECORDS), feed(spark, root)[0])
+
+
+def delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file and column, NULLs and new values against all earlier files; also saved as JSON, a document per file."""
+    store = landed_store(spark, root, "profile")
+    profile = delivery_reports.delivery_profile(store.read(LANDED), feed(spark, root)[0])
+    folder = new_folder(spark, "delivery-profiles")
+    write_table(profile, f"{folder}/table")
+    stored = spark.read.schema(profile.schema).parquet(f"{folder}/table")
+    delivery_reports.write_profiles(stored, f"{folder}/documents")
+    return stored
 
 
 def declared_rows_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -91,6 +91,13 @@ DIMENSION_ORDER = {
     "dim_direction": ["Direction"],
     "dim_mode": ["Mode"],
 }
+#: What the dimensions that can hold several rows for one natural key say of it.
+DIMENSION_ATTRIBUTES = {
+    "dim_date": ["Day_of_Week", "Day_Type", "year", "month", "day"],
+    "dim_train": ["Line_Name", "Group", "Direction", "Origin_Station", "Destination_Station"],
+    "dim_station": ["Station_Latitude", "Station_Longitude", "Station_Chainage"],
+    "dim_line": ["Group"],
+}
 FACT = "fact_train"
 MARTS = ["station_peaks", "network_trend", "high_load_incidents"]
 

@@ -86,10 +86,12 @@ def csv_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
     The header is the file's first line, with a leading byte-order mark removed.
     """
     csv_ids = files.where(F.col("fmt") == "csv").select("file_id")
+    lines = lines.join(csv_ids, "file_id", "left_semi")
+    lowest = lines.groupBy("file_id").agg(F.min("line_number").alias("line_number"))  # only numbers, so map-side
     first = (
-        lines.join(csv_ids, "file_id", "left_semi")
-        .groupBy("file_id")
-        .agg(F.min_by("line", "line_number").alias("header"), F.min("line_number").alias("header_line"))
+        lines.join(lowest, ["file_id", "line_number"])
+        .groupBy("file_id", F.col("line_number").alias("header_line"))
+        .agg(F.first("line").alias("header"))
     )
     names = F.regexp_replace(_strip_cr(F.col("header")), "^\ufeff", "")
     parsed = first.select("file_id", "header_line", _csv_fields(names).alias("names"))
@@ -101,11 +103,30 @@ def csv_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def land_files(lines: DataFrame, files: DataFrame, folder: str) -> None:
+    """Write each accepted delivered file's lines, in line order, under `<folder>/file_id=<id>/`.
+
+    Range partitioning on (file_id, line_number) splits a large file across several tasks;
+    each task writes an ordered part, and the parts of a folder in name order are the
+    file as delivered. Files of other formats are rejected and not landed.
+    """
+    accepted = accepted_files(files).select("file_id")
+    (
+        lines.join(accepted, "file_id", "left_semi")
+        .repartitionByRange("file_id", "line_number")
+        .sortWithinPartitions("file_id", "line_number")
+        .select("file_id", "line")
+        .write.mode("overwrite")
+        .partitionBy("file_id")
+        .text(folder)
+    )
+
+
 def _json_schema() -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 
 
-def land_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+def land_records(lines: DataFrame, files: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
     """Every record line of every accepted file as raw text fields, one row per line.
 
     A csv file's first line is its header; lines empty after removing a trailing carriage
@@ -113,12 +134,13 @@ def land_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     another field count or an unclosed quote is malformed. A json line is one object;
     invalid json is malformed. Malformed records keep `raw_line` and have all fields NULL.
     Columns absent from a file are NULL and extra columns are dropped; repeats stay.
-    A json number keeps the text that it has in the line.
+    A json number keeps the text that it has in the line. If `lines` are only some of a
+    file's lines, `first_lines` has the first line of every csv file among them.
     """
     accepted = accepted_files(files)
     text = lines.select("file_id", "line_number", _strip_cr(F.col("line")).alias("raw_line"))
     text = text.join(accepted.select("file_id", "fmt"), "file_id")
-    headers = csv_headers(lines, accepted)
+    headers = csv_headers(lines if first_lines is None else first_lines, accepted)
     records = text.join(headers, "file_id", "left").where(
         (F.col("raw_line") != "")
         & ((F.col("fmt") != "csv") | (F.col("line_number") != F.col("header_line")))
@@ -212,24 +234,21 @@ def stop_records(typed: DataFrame, files: DataFrame) -> DataFrame:
     return typed.where(F.col("Corrupt_Record").isNull() & key_present).join(delivered, "file_id")
 
 
-CURRENT_COLUMNS = [*STOP_KEY[:4], "Station_Name", *MEASURES, "Source_File_Id"]
-_CURRENT_VALUES = [*MEASURES, "Source_File_Id"]
+CURRENT_COLUMNS = [*STOP_KEY, *MEASURES, "Source_File_Id"]
+#: What else the winning record of a stop brings along.
+_CURRENT_VALUES = [*(c for c in RAW_COLUMNS if c not in STOP_KEY), "Source_File_Id", "delivered_at", "line_number"]
 
 
 def latest_per_stop(records: DataFrame) -> DataFrame:
     """One row per stop key: the record of the latest delivery, ties by larger file, then line.
 
-    `records` carries the stop key, the measures, `delivered_at`, `Source_File_Id` and
-    `line_number`. This is one aggregation keyed on the stop, with `max_by` over the
+    `records` carries the 21 columns, `delivered_at`, `Source_File_Id` and `line_number`. This is one aggregation keyed on the stop, with `max_by` over the
     delivery order, so there is no window sort and each key's few records combine on the
     map side first.
     """
     order = F.struct("delivered_at", "Source_File_Id", "line_number")
-    payload = F.struct(*_CURRENT_VALUES, "delivered_at", "line_number")
-    best = records.groupBy(*STOP_KEY).agg(F.max_by(payload, order).alias("_best"))
-    return best.select(
-        *STOP_KEY, *[F.col(f"_best.{c}").alias(c) for c in [*_CURRENT_VALUES, "delivered_at", "line_number"]]
-    )
+    best = records.groupBy(*STOP_KEY).agg(F.max_by(F.struct(*_CURRENT_VALUES), order).alias("_best"))
+    return best.select(*STOP_KEY, *[F.col(f"_best.{c}").alias(c) for c in _CURRENT_VALUES])
 
 
 def merge_current(current: DataFrame | None, records: DataFrame, files: DataFrame) -> DataFrame:
@@ -239,17 +258,8 @@ def merge_current(current: DataFrame | None, records: DataFrame, files: DataFram
     `line_number`) or None. Merging the same records again, or the deliveries one file at
     a time in delivery order, gives the same table as merging them all at once.
     """
-    incoming = stop_records(records, files).select(
-        *STOP_KEY,
-        *MEASURES,
-        F.col("file_id").alias("Source_File_Id"),
-        "delivered_at",
-        "line_number",
-    )
-    if current is not None:
-        incoming = current.select(*incoming.columns).unionByName(incoming)
-    merged = latest_per_stop(incoming)
-    return merged.select(*CURRENT_COLUMNS, "delivered_at", "line_number")
+    incoming = stop_records(records, files).withColumnRenamed("file_id", "Source_File_Id").select(*STOP_KEY, *_CURRENT_VALUES)
+    return latest_per_stop(incoming if current is None else current.unionByName(incoming))
 
 
 def current_view(current: DataFrame) -> DataFrame:

@@ -1,116 +1,81 @@
 """Structured Streaming over delivered files: landing, running daily totals and the current table.
 
-Delivered files arrive in an inbox folder, one Parquet file per delivered file holding its
-`file_id`, `line_number` and `line`. A file-source stream picks files up oldest first,
-`maxFilesPerTrigger` at a time, and never splits a file across micro-batches, so each
-micro-batch holds whole files and the batch parsers of `transitlake.sources.deliveries`
-apply to it unchanged.
-
-Exactly once: the stream's checkpoint records which inbox files each micro-batch took,
-and every write a micro-batch makes is keyed by its batch id (`batch_id=<n>` folders,
-replaced whole on a retry) or is an idempotent merge. A restart replays at most the
-last unfinished micro-batch, which rewrites the same folders with the same rows.
-
-Outputs under `root`:
-- `landed/batch_id=<n>/`: landed records, as `land_records` gives them;
-- `landed_files/batch_id=<n>/`: the file ids each batch landed, so a file seen again
-  under the same id is skipped;
-- `typed/batch_id=<n>/`: the batch's records typed, read back by the two outputs below;
-- `daily_parts/batch_id=<n>/`: per-date record counts and boardings of each batch; the
-  running totals are their sum, so a record arriving weeks late still adds to its date;
-- `current/`: the current stop-event table, upserted per batch.
+Delivered lines arrive in an inbox folder as Parquet files with `file_id`, `line_number` and
+`line`. Each micro-batch is one update of a table store: it lands the lines that are new, adds
+their share to the daily totals and merges them into the current stop-event table, and all of it
+is published together.
+
+Exactly once: a line is landed once, however the inbox is cut into micro-batches and however often
+a file comes. So a micro-batch that is tried again after a stop either finds nothing published and
+does its work, or finds its lines landed and changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from transitlake.sources.deliveries import land_records, type_records
-from transitlake.sources.stores import current_table, try_read, upsert_current
+from pyspark.sql.streaming import StreamingQuery
 
-INBOX_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("line_number", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
+from transitlake.sources.deliveries import current_view
+from transitlake.sources.delivery_tables import CURRENT, LANDED, land_new_lines, merge_into_current
+from transitlake.sources.versions import TableStore
 
+INBOX = "file_id long, line_number int, line string"
 
-def _landed_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    log = try_read(spark, f"{root}/landed_files")
-    return None if log is None else log.where(F.col("batch_id") < batch_id).select("file_id")
+#: Records and boardings per business date of each micro-batch; their sums are the running totals.
+DAILY = "daily_parts"
 
 
-def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, files: DataFrame, root: str) -> None:
-    """Land one micro-batch of delivered lines and update the daily totals and the current table.
-
-    Files already landed by an earlier batch are skipped. Each output of batch n is a
-    folder `batch_id=n` replaced whole, so a retried batch leaves the same rows.
-    """
-    before = _landed_before(spark, root, batch_id)
-    if before is not None:
-        lines = lines.join(before, "file_id", "left_anti")
-    landed_path = f"{root}/landed/batch_id={batch_id}"
-    land_records(lines, files).write.mode("overwrite").parquet(landed_path)
-    landed = spark.read.parquet(landed_path)
-    landed.select("file_id").distinct().write.mode("overwrite").parquet(f"{root}/landed_files/batch_id={batch_id}")
-
-    typed_path = f"{root}/typed/batch_id={batch_id}"
-    type_records(landed).write.mode("overwrite").parquet(typed_path)
-    typed = spark.read.parquet(typed_path)
-    dated = typed.where(F.col("Corrupt_Record").isNull() & F.col("Business_Date").isNotNull())
-    dated.groupBy("Business_Date").agg(
-        F.count(F.lit(1)).alias("Records"),
-        F.coalesce(F.sum("Passenger_Boardings"), F.lit(0)).cast("long").alias("Boardings"),
-    ).write.mode("overwrite").parquet(f"{root}/daily_parts/batch_id={batch_id}")
-
-    upsert_current(spark, f"{root}/current", f"{root}/staging/batch_id={batch_id}", typed, files)
+def process_batch(store: TableStore, lines: DataFrame, files: DataFrame) -> None:
+    """Land delivered `lines` and bring the daily totals and the current table up to date."""
+    with store.update() as change:
+        records = land_new_lines(change, lines, files)
+        if records is None:
+            return
+        dated = records.where("Corrupt_Record IS NULL AND Business_Date IS NOT NULL")
+        boardings = F.coalesce(F.sum("Passenger_Boardings"), F.lit(0)).cast("long")
+        change.append(DAILY, dated.groupBy("Business_Date").agg(F.count(F.lit(1)).alias("Records"), boardings.alias("Boardings")))
+        merge_into_current(change, records, files)
 
 
 def start_delivery_stream(
     spark: SparkSession,
     inbox: str,
-    files: DataFrame,
+    read_files: Callable[[], DataFrame],
     root: str,
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-):
-    """Start the delivery stream; returns the StreamingQuery.
+) -> StreamingQuery:
+    """Start the delivery stream into the store at `root`.
 
-    With `available_now` the query takes every file present, in micro-batches of
-    `files_per_batch` files, and stops; without it, it keeps polling the inbox. Starting
-    it again with the same checkpoint resumes after the last committed micro-batch.
+    `read_files` reads the register of delivered files anew for each micro-batch, so files may be
+    registered at any time. With `available_now` the query takes every inbox file present, in
+    micro-batches of `files_per_batch`, and stops; without it, it keeps polling the inbox.
+    Starting it again with the same checkpoint resumes after the last finished micro-batch.
     """
-    stream = (
-        spark.readStream.schema(INBOX_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(inbox)
-    )
-    writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: process_batch(spark, batch, batch_id, files, root)
-    ).option("checkpointLocation", checkpoint)
+    stream = spark.readStream.schema(INBOX).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    writer = stream.writeStream.foreachBatch(lambda lines, _: process_batch(TableStore(lines.sparkSession, root), lines, read_files()))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def landed_table(spark: SparkSession, root: str) -> DataFrame:
-    """Every record landed by the stream so far, without the batch bookkeeping."""
-    return spark.read.parquet(f"{root}/landed").drop("batch_id")
+    """Every record landed by the stream so far."""
+    return TableStore(spark, root).read(LANDED)
 
 
 def daily_network_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Running per-date record counts and boardings: the sum of every micro-batch's partial totals."""
-    parts = spark.read.parquet(f"{root}/daily_parts")
-    return parts.groupBy("Business_Date").agg(
+    """Running record counts and boardings per date, late records included."""
+    return TableStore(spark, root).read(DAILY).groupBy("Business_Date").agg(
         F.sum("Records").cast("long").alias("Records"),
         F.sum("Boardings").cast("long").alias("Total_Boardings"),
     )
 
 
 def current_stop_events(spark: SparkSession, root: str) -> DataFrame:
-    """The current stop-event table the stream keeps up to date."""
-    return current_table(spark, f"{root}/current")
+    """The current stop-event table that the stream keeps up to date."""
+    return current_view(TableStore(spark, root).read(CURRENT))
