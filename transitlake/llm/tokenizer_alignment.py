@@ -96,7 +96,8 @@ class GroupWriter:
     def __init__(self, first: int, second: int):
         """Takes the number of ids of both tokenizers."""
         self.start = 2 * first
-        self.shown = [f"{i}{end}" for i in range(first) for end in ",|"] + [f"{i}{end}" for i in range(second) for end in ",;"]
+        shown = [f"{i}{end}" for i in range(first) for end in ",|"] + [f"{i}{end}" for i in range(second) for end in ",;"]
+        self.shown = np.array(shown, object)
 
     def __call__(self, found: Alignment) -> list[str]:
         """One text for each text that was aligned; "" without tokens."""
@@ -109,26 +110,34 @@ class GroupWriter:
         codes[np.arange(len(a)) + np.append(0, np.cumsum(np.bincount(b_group, minlength=count)))[a_group]] = a
         codes[np.arange(len(b)) + np.cumsum(np.bincount(a_group, minlength=count))[b_group]] = b
         tokens = np.append(0, np.cumsum(found.first_ends.astype(np.int64) + found.second_ends))[found.cuts].tolist()
-        shown = list(map(self.shown.__getitem__, codes.tolist()))
+        shown = self.shown[codes].tolist()
         return ["".join(shown[i:j])[:-1] for i, j in zip(tokens, tokens[1:], strict=False)]
 
 
+def _lookup(tokens: list[bytes]) -> np.ndarray:
+    """The tokens in an array, from which many are taken at once."""
+    table = np.empty(len(tokens), object)
+    table[:] = tokens
+    return table
+
+
 def _encoded(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     """`doc_id` and the ids of each text, with a space before it, as bytes `first` and `second`.
 
     Both are empty if the tokens of either tokenizer do not give the text back.
     """
-    first_bytes = byte_level_tokens(definition)
+    first_bytes = _lookup(byte_level_tokens(definition))
 
     def encode(batches):
+        second_bytes = _lookup(piece_tokenizer(model).bytes)
         for batch in in_slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             one, other = byte_encoder(definition, names_are_text=True), piece_tokenizer(model)
             firsts, seconds = one.encode([f" {t}" if t else "" for t in texts]), other.encode(texts)
             for i, text in enumerate(texts):
                 whole, ids = f" {text}".encode("utf-8", "surrogatepass"), np.frombuffer(firsts[i], one.dtype)
-                same = text and b"".join(map(first_bytes.__getitem__, ids.tolist())) == whole
-                if not same or b"".join(map(other.bytes.__getitem__, seconds[i].tolist())) != whole:
+                same = text and b"".join(first_bytes[ids].tolist()) == whole
+                if not same or b"".join(second_bytes[seconds[i]].tolist()) != whole:
                     firsts[i], seconds[i] = b"", np.zeros(0, other.dtype)
             made = [pa.array(firsts, pa.binary()), pa.array([s.tobytes() for s in seconds], pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made], names=["doc_id", "first", "second"])

@@ -10,6 +10,7 @@ as a whole.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import repeat
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -159,11 +160,14 @@ class WordEncoder:
         listed = distinct.tolist()
         if len(self.memory) > REMEMBERED:
             self._forget()
-        new = [i for i, h in enumerate(listed) if h not in self.memory]
-        shown = example[new] if new else np.zeros(0, np.int64)
+        places = np.fromiter(map(self.memory.get, listed, repeat(-1)), np.int64, len(listed))
+        new = np.flatnonzero(places < 0)
+        shown = example[new]
         words = [raw[a:b].decode("utf-8", "surrogatepass") for a, b in zip(starts[shown].tolist(), ends[shown].tolist(), strict=True)]
-        self._learn_all([listed[i] for i in new], words, bare[shown].tolist())
-        places = np.fromiter(map(self.memory.__getitem__, listed), np.int64, len(listed))[number]
+        hashes = distinct[new].tolist()
+        self._learn_all(hashes, words, bare[shown].tolist())
+        places[new] = np.fromiter(map(self.memory.__getitem__, hashes), np.int64, len(hashes))
+        places = places[number]
         counts = places & ((1 << 20) - 1)
         sums = np.append(0, np.cumsum(counts))
         ids = self.known[np.repeat((places >> 20) - sums[:-1], counts) + np.arange(sums[-1])]
