@@ -110,11 +110,15 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     with the smallest hashes. Only their trigram vectors reach the driver.
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang", F.xxhash64("text").alias("key"))
-    languages = labelled.select("lang").distinct().count()
-    if not languages:
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()}
+    if not sizes:
         return fit(np.zeros((0, SLOTS), np.float32), [])
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))  # each task keeps the first places only
-    first = labelled.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= max(1, rows // languages))
+    most = max(1, rows // len(sizes))
+    # About twice as many texts as are wanted, so that a language's places are soon counted.
+    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, (2 * most + 100) / n)))
+    labelled = labelled.where(F.pmod("key", F.lit(2**30)) / 2**30 < F.element_at(shares, F.col("lang")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    first = labelled.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= most)
     last = {r["lang"]: r["key"] for r in first.groupBy("lang").agg(F.max("key").alias("key")).collect()}
     limits = F.create_map(*(F.lit(x) for item in last.items() for x in item))
     chosen = labelled.where(F.col("key") <= F.element_at(limits, F.col("lang"))).groupBy("lang", "key").agg(F.first("text").alias("text"))
