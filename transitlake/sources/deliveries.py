@@ -242,13 +242,14 @@ _CURRENT_VALUES = [*(c for c in RAW_COLUMNS if c not in STOP_KEY), "Source_File_
 def latest_per_stop(records: DataFrame) -> DataFrame:
     """One row per stop key: the record of the latest delivery, ties by larger file, then line.
 
-    `records` carries the 21 columns, `delivered_at`, `Source_File_Id` and `line_number`. This is one aggregation keyed on the stop, with `max_by` over the
+    `records` carries the stop key, `delivered_at`, `Source_File_Id`, `line_number` and any values. This is one aggregation keyed on the stop, with `max_by` over the
     delivery order, so there is no window sort and each key's few records combine on the
     map side first.
     """
     order = F.struct("delivered_at", "Source_File_Id", "line_number")
-    best = records.groupBy(*STOP_KEY).agg(F.max_by(F.struct(*_CURRENT_VALUES), order).alias("_best"))
-    return best.select(*STOP_KEY, *[F.col(f"_best.{c}").alias(c) for c in _CURRENT_VALUES])
+    values = [c for c in records.columns if c not in STOP_KEY]
+    best = records.groupBy(*STOP_KEY).agg(F.max_by(F.struct(*values), order).alias("_best"))
+    return best.select(*STOP_KEY, *[F.col(f"_best.{c}").alias(c) for c in values])
 
 
 def merge_current(current: DataFrame | None, records: DataFrame, files: DataFrame) -> DataFrame:
