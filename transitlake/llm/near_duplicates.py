@@ -238,11 +238,12 @@ def _across(differences: DataFrame, groups: DataFrame, percent: int) -> DataFram
     placed = placed.withColumn("outside", F.col("component") != F.col("home"))
     unfinished = placed.where("outside").select("pivot").distinct()
     listed = placed.join(unfinished, "pivot", "left_semi").withColumn("shingle", F.explode("differing")).drop("differing", "home").checkpoint()
-    holders = listed.groupBy("pivot", "shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+    # Where all holders are in one component, nothing is left to find; such shingles may have very many.
+    held = listed.groupBy("pivot", "shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+    holders = held.where("low < high").drop("low", "high")
     last_first = Window.partitionBy("pivot", "id").orderBy(F.desc("holders"), "shingle")
     ranked = listed.join(holders, ["pivot", "shingle"]).withColumn("weight", 2 * (100 + percent) * F.row_number().over(last_first))
-    # Where all holders are in one component, nothing is left to find; such shingles may have very many.
-    ranked = ranked.where("low < high AND weight >= excess - limit").drop("holders", "low", "high").checkpoint()
+    ranked = ranked.where("weight >= excess - limit").drop("holders").checkpoint()
     a = ranked.where("outside").select("pivot", "shingle", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "excess", "weight")))
     b = ranked.where("weight > excess + limit").drop("limit")
     enough = F.least("weight", "weight_a") >= F.col("excess") + F.col("excess_a")
