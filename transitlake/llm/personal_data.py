@@ -38,7 +38,7 @@ INVISIBLE = "­​‌‍⁠﻿"
 
 DIGIT_WORDS = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
-}
+}
 
 _DIGIT = rf"(?:{'|'.join(DIGIT_WORDS)}|[0-9])"
 DIGIT_RUN = re.compile(rf"(?ai)\b{_DIGIT}(?:[\x20,.-]{{1,2}}{_DIGIT}\b){{6,}}")

@@ -29,7 +29,7 @@ KINDS = ("assign", "access", "hex", "literal")
 SENSITIVE = {
     "apikey": 1.0, "auth": 0.6, "cert": 0.5, "credential": 1.0, "credentials": 1.0, "key": 0.6, "passphrase": 1.0, "passwd": 1.0,
     "password": 1.0, "private": 0.6, "pwd": 1.0, "salt": 0.6, "secret": 1.0, "signature": 0.5, "token": 0.9,
-}
+}
 
 #: Values that stand for a secret instead of being one.
 PLACEHOLDERS = re.compile(r"(?ai)change.?me|example|placeholder|dummy|your[-_ ]|xxx|\*\*\*|<.*>|\$\{.*\}|null|none|true|false|undefined")
