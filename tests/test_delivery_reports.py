@@ -22,7 +22,7 @@ def test_impact_equals_files_applied_one_by_one(spark):
             values = dict.fromkeys(RAW_COLUMNS) | {
                 "Business_Date": draw.choice([None, *(date(2024, 1, d) for d in (1, 2, 3))]), "Train_Number": draw.choice("12"), "Mode": "S",
                 "Stop_Sequence_Number": draw.choice([1, 2, None]), "Station_Name": draw.choice("AB"),
-            }
+            }
             values |= {m: draw.choice([None, 1, 2]) for m in MEASURES}
             corrupt = draw.random() < 0.1
             records.append((file_id, line, "bad" if corrupt else None, *(None if corrupt else v for v in values.values())))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.schema import MEASURES, RAW_COLUMNS, STOP_KEY
-from transitlake.sources.deliveries import stop_records
+from transitlake.sources.deliveries import ISO_DATE_TEXT, stop_records
 
 #: The order in which files are applied.
 DELIVERY = ["delivered_at", "file_id"]
@@ -39,6 +41,51 @@ def delivery_impact(records: DataFrame, files: DataFrame) -> DataFrame:
     return summed.select("file_id", "Business_Date", "New_Stops", "Restated_Stops", "Boardings_Before", "Boardings_After")
 
 
+def stop_versions(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Every version of each stop's measures, numbered from 1, with the time from which and until which it was published.
+
+    Takes typed records. A file that repeats a stop's measures starts no version. `Valid_To` is
+    NULL for the last version.
+    """
+    changed = stop_deliveries(records, files).where(F.col("before").isNull() | ~F.col("now").eqNullSafe(F.col("before")))
+    by_delivery = Window.partitionBy(*STOP_KEY).orderBy(*DELIVERY)
+    return changed.select(
+        *STOP_KEY,
+        F.row_number().over(by_delivery).alias("Version"),
+        F.col("delivered_at").alias("Valid_From"),
+        F.lead("delivered_at").over(by_delivery).alias("Valid_To"),
+        *(F.col(f"now.{c}").alias(c) for c in MEASURES),
+        F.col("file_id").alias("Source_File_Id"),
+    )
+
+
+def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The stops as they were published at a past `moment`, a local time without zone."""
+    at = F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
+    return versions.where((F.col("Valid_From") <= at) & (F.col("Valid_To").isNull() | (F.col("Valid_To") > at)))
+
+
+def feed_delivery_latency(landed: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file, the business dates that it covers and how many days after them it arrived.
+
+    Takes landed text records; those whose business date is no real date are left out. A file
+    without any other keeps its row, with NULL dates.
+    """
+    day = F.when(F.col("Business_Date").rlike(ISO_DATE_TEXT), F.try_to_date("Business_Date", "yyyy-MM-dd"))
+    dated = landed.select("file_id", day.alias("day")).where("day IS NOT NULL").groupBy("file_id")
+    dated = dated.agg(F.count("day").alias("n"), F.min("day").alias("first"), F.max("day").alias("last"), F.sum(F.unix_date("day")).alias("days"))
+    arrived = F.to_date("delivered_at")
+    return files.join(dated, "file_id", "left").select(
+        "file_id",
+        F.coalesce("n", F.lit(0)).alias("Dated_Records"),
+        F.col("first").alias("First_Business_Date"),
+        F.col("last").alias("Last_Business_Date"),
+        F.date_diff(arrived, "first").alias("Days_After_First"),
+        F.date_diff(arrived, "last").alias("Days_After_Last"),
+        ((F.unix_date(arrived) * F.col("n") - F.col("days")) / F.col("n")).alias("Average_Days"),
+    )
+
+
 def delivery_profile(landed: DataFrame, files: DataFrame) -> DataFrame:
     """Per file and stop-event column, NULLs and new values against all earlier files.
 

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from transitlake.functions.keys import date_key
 from transitlake.operators import marts, star
 from transitlake.operators.clean import build_clean
+from transitlake.operators.delivery_reports import stop_versions
 from transitlake.plans.layers import CLEAN_TABLE
 from transitlake.schema import DIMENSION_ATTRIBUTES, DIMENSION_ORDER, FACT, RAW_COLUMNS
-from transitlake.sources.delivery_tables import CURRENT, land_new_lines, merge_into_current
+from transitlake.sources.delivery_tables import CURRENT, RECORDS, land_new_lines, merge_into_current
 from transitlake.sources.versions import TableStore, Update
 
 SUMMARIES = "date_summaries"
+HISTORY = "stop_event_history"
 
 #: The clean columns that a dimension is made of.
 _SOURCES = {
@@ -95,3 +97,17 @@ def refresh_from_deliveries(store: TableStore, lines: DataFrame, files: DataFram
         records = land_new_lines(change, lines, files)
         if records is not None:
             rebuild_dates(change, merge_into_current(change, records, files))
+
+
+def add_to_history(store: TableStore, lines: DataFrame, files: DataFrame) -> None:
+    """Land what is new in `lines` and bring the history of the business dates that it touches up to date.
+
+    Lines and history are published together, so a run that stops half way leaves no version out
+    and the next one repeats none.
+    """
+    with store.update() as change:
+        records = land_new_lines(change, lines, files)
+        if records is not None:
+            dates = records.where("Corrupt_Record IS NULL AND Business_Date IS NOT NULL").select("Business_Date").distinct().checkpoint()
+            touched = change.read(RECORDS).join(dates, "Business_Date", "left_semi")
+            change.replace_parts(HISTORY, stop_versions(touched, files), dates)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.operators import analytics, delivery_reports, forecast, profiling, quality, sampling, trips, unique_dimensions
+from transitlake.operators import analytics, delivery_reports, demand, forecast, profiling, quality, repair, sampling, stations, trips, unique_dimensions
 from transitlake.operators import clean as clean_ops
 from transitlake.operators import marts as mart_ops
 from transitlake.operators import star as star_ops
@@ -386,6 +386,50 @@ def trip_run_times(spark: SparkSession, root: str) -> DataFrame:
     return trips.trip_run_times(stop_events(spark, root))
 
 
+def passenger_kilometres(spark: SparkSession, root: str) -> DataFrame:
+    return demand.passenger_kilometres(clean_layer(spark, root))
+
+
+def line_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    return demand.line_load_profile(clean_layer(spark, root))
+
+
+def trip_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    return demand.trip_load_factor(clean_layer(spark, root))
+
+
+def station_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    return demand.station_weekday_profile(clean_layer(spark, root))
+
+
+def station_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    return demand.station_year_over_year(clean_layer(spark, root))
+
+
+def missing_train_estimates(spark: SparkSession, root: str) -> DataFrame:
+    return demand.missing_train_estimates(clean_layer(spark, root))
+
+
+def manual_count_comparison(spark: SparkSession, root: str) -> DataFrame:
+    observations, stops = (read_source(spark, root, name) for name in ("stop_observations", "stops"))
+    return demand.manual_count_comparison(observations, stops, clean_layer(spark, root))
+
+
+def repair_passenger_counts(spark: SparkSession, root: str) -> DataFrame:
+    return repair.repair_passenger_counts(stop_events(spark, root))
+
+
+def station_master(spark: SparkSession, root: str) -> DataFrame:
+    """Store the station list and a table that maps every spelling to its station, and return the list."""
+    sources = (read_source(spark, root, name) for name in ("stop_events", "stop_observations", "stops"))
+    names = stations.station_names(*sources).checkpoint()
+    store = job_store(spark, "stations", root)
+    with store.update() as change:
+        change.replace("station_spellings", names.select("Spelling", "Station").distinct(), sort=["Spelling"])
+        change.replace("stations", stations.station_master(names), sort=["Station"])
+    return store.read("stations")
+
+
 # Samples and previews ----------------------------------------------------------------
 
 SAMPLE_COLUMNS = [
@@ -519,6 +563,19 @@ def delivery_profile(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def stop_event_history(spark: SparkSession, root: str) -> DataFrame:
+    """Add the versions that new deliveries brought to the stored history of all stops, and return the history."""
+    files, lines = feed(spark, root)
+    store = job_store(spark, "history", root)
+    incremental.add_to_history(store, lines, files)
+    return store.read(incremental.HISTORY)
+
+
+def feed_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
+    files, lines = feed(spark, root)
+    return delivery_reports.feed_delivery_latency(deliveries.land_records(lines, files), files)
+
+
 def declared_rows_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     files, lines = feed(spark, root)
     return deliveries.reconcile_declared(files, deliveries.land_records(lines, files))
