@@ -20,6 +20,8 @@ CSV_LINES = [
     "2024-01-02,Central,1,2,\r\r",
     "",
     "some prose",
+    '2024-01-02,ab"c",1,2,3',
+    '2024-01-02,"ab"c,1,2,3',
 ]
 JSON_LINES = [
     '{"Station_Name": "Central", "Station_Latitude": -37.10, "Passenger_Boardings": 5}',
@@ -36,9 +38,10 @@ JSON_LINES = [
 
 def plain_csv(line):
     line = line.removesuffix("\r")
-    if line.count('"') % 2:
+    try:
+        fields = next(csv.reader([line], strict=True))
+    except csv.Error:  # an unclosed quote, or text after a closed one
         return None
-    fields = next(csv.reader([line]))
     return dict(zip(HEADER, (f or None for f in fields), strict=True)) if len(fields) == len(HEADER) else None
 
 

@@ -2,8 +2,8 @@
 
 Spark reads a folder of CSV files in parallel, one split per block. The header of the
 first file names the columns of every file in one read, so the files of one read must
-share a header order (as files written by one export do); reading by name then makes
-the column order of that header irrelevant.
+share a header order (as files written by one export do); a file with another one stops
+the read with an error. Reading by name makes the column order of that header irrelevant.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def read_stop_events(spark: SparkSession, path: str) -> DataFrame:
     Every field is read as text (no inference pass over the data), then each declared
     column is parsed by name; added columns are kept after the 21.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
     return type_by_name(text)
 
 

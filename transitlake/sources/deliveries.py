@@ -24,8 +24,8 @@ from transitlake.schema import MEASURES, RAW_COLUMNS, STOP_KEY
 # Formats that can be landed, compared trimmed and in lower case.
 ACCEPTED_FORMATS = ("csv", "json")
 
-# One csv field: a double-quoted field with doubled quotes inside, or a field without quotes.
-_CSV_FIELD = r'"(?:[^"]|"")*+"|[^,"]*+'
+# One csv field: a double-quoted field with doubled quotes inside, or a field that starts otherwise.
+_CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?:[^,"][^,]*+)?+'
 # A whole csv line made only of such fields; an unclosed quote fails this test.
 CSV_LINE = rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z"
 # Successive fields of a csv line that starts with a comma, each with the comma before it;
