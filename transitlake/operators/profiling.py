@@ -152,8 +152,11 @@ def profile_raw(raw: DataFrame) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Save a report as a JSON document (one JSON object per row), replacing any earlier one."""
-    report.write.mode("overwrite").json(path)
+    """Save a report as one JSON document, an array with an object per row, replacing any earlier one.
+
+    A report has some rows per column of a table, so it fits one task.
+    """
+    report.agg(F.to_json(F.collect_list(F.struct("*"))).alias("document")).write.mode("overwrite").text(path)
 
 
 def rows_with_nulls(df: DataFrame, cols: Iterable[str] = MEASURES) -> DataFrame:
