@@ -53,6 +53,11 @@ def odd() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
+def plan_text(df) -> str:
+    """The physical plan, each step above those that it reads."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _norm(v):
     if v is None:
         return None

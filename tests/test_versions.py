@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from tests.conftest import plan_text
 from transitlake.sources.versions import TableStore
 
 D1, D2, D3 = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)
@@ -78,3 +79,16 @@ def test_tables_can_be_asked_in_sql(spark, tmp_path):
         change.replace("numbers_of_days", table(spark, [(D1, 1), (D1, 2)]), sort=["n"])
     store.register_views(["numbers_of_days"])
     assert spark.sql("SELECT sum(n) FROM numbers_of_days").first()[0] == 3
+
+
+def test_rows_of_an_update_are_not_brought_together(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "grown"))
+    with store.update() as change:
+        change.append("grown", spark.range(3))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        grown = store.read("grown")
+        assert "SortMergeJoin" not in plan_text(grown) and grown.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

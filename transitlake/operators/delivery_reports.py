@@ -18,9 +18,11 @@ def stop_deliveries(records: DataFrame, files: DataFrame) -> DataFrame:
     """One row per stop and file that holds it: the measures it brings, and `before`, those of the file before.
 
     `before` is NULL for the first file. Of a stop's records in one file, the last line counts.
+    Records are dealt out by stop first. Few share a stop and a file, so putting them together where
+    they are read would sort whole files in memory and save nothing.
     """
     last = F.max_by(F.struct(*MEASURES), "line_number").alias("now")
-    brought = stop_records(records, files).groupBy(*STOP_KEY, *DELIVERY).agg(last)
+    brought = stop_records(records, files).repartition(*STOP_KEY).groupBy(*STOP_KEY, *DELIVERY).agg(last)
     return brought.withColumn("before", F.lag("now").over(Window.partitionBy(*STOP_KEY).orderBy(*DELIVERY)))
 
 

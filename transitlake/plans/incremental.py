@@ -109,5 +109,5 @@ def add_to_history(store: TableStore, lines: DataFrame, files: DataFrame) -> Non
         records = land_new_lines(change, lines, files)
         if records is not None:
             dates = records.where("Corrupt_Record IS NULL AND Business_Date IS NOT NULL").select("Business_Date").distinct().checkpoint()
-            touched = change.read(RECORDS).join(dates, "Business_Date", "left_semi")
+            touched = change.read(RECORDS).join(F.broadcast(dates), "Business_Date", "left_semi")
             change.replace_parts(HISTORY, stop_versions(touched, files), dates)

@@ -28,11 +28,14 @@ LINE = ["file_id", "line_number"]
 
 
 def _new_lines(change: Update, lines: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`lines` and those that wait, each once, without those landed before and those of `rejected` files."""
+    """`lines` and those that wait, each once, without those landed before and those of `rejected` files.
+
+    Lines are dealt out before repeats are dropped, since looking for repeats sorts them.
+    """
     lines = lines.select(F.col("file_id").cast("long"), F.col("line_number").cast("int"), "line")
     if change.has(WAITING):
         lines = lines.unionByName(change.read(WAITING))
-    lines = lines.dropDuplicates(LINE)
+    lines = lines.repartition(*LINE).dropDuplicates(LINE)
     for name in (LANDED, HEADERS):
         if change.has(name):
             lines = lines.join(change.read(name).select(*LINE), LINE, "left_anti")

@@ -68,7 +68,11 @@ class TableStore:
 
 
 def _read(store: TableStore, name: str, last: Row | None, log: DataFrame) -> DataFrame:
-    """The table `name`, of which `log` tells everything and `last` is the newest row."""
+    """The table `name`, of which `log` tells everything and `last` is the newest row.
+
+    What the log lists is broadcast. All rows of an update share its version, so a shuffle by it
+    would bring a whole table to one task.
+    """
     if last is None:
         raise LookupError(f"no table {name} has been published in {store.root}")
     schema = StructType.fromJson(json.loads(last["schema"]))
@@ -77,13 +81,13 @@ def _read(store: TableStore, name: str, last: Row | None, log: DataFrame) -> Dat
     if last["place"] is None:
         added = log.select(F.col("version").alias("_version")).distinct()
         rows = store.spark.read.schema(StructType([*schema, StructField("_version", LongType())])).parquet(f"{store.root}/{name}")
-        return rows.join(added, "_version", "left_semi").select(*schema.names)
+        return rows.join(F.broadcast(added), "_version", "left_semi").select(*schema.names)
     if last["part"] is None:
         return store.spark.read.schema(schema).parquet(_place(store, name, last["place"])).select(*schema.names)
     by = next(f for f in schema if f.metadata.get("part"))
     rows = store.spark.read.schema(StructType([*schema, *_BOOKKEEPING])).parquet(f"{store.root}/{name}")
     current = _parts(log, by.name, by.dataType)
-    return rows.join(current, [by.name, "_place", "_run"], "left_semi").select(*schema.names)
+    return rows.join(F.broadcast(current), [by.name, "_place", "_run"], "left_semi").select(*schema.names)
 
 
 def _place(store: TableStore, name: str, place: int) -> str:
@@ -170,7 +174,7 @@ class Update:
         schema = StructType([StructField(f.name, f.dataType, True, {"part": f.name == by}) for f in df.schema])
         old = _parts(self.before.where(F.col("table_name") == name), by, df.schema[by].dataType)
         places = parts.distinct().join(old.drop("_run"), by, "left").select(by, (1 - F.coalesce("_place", F.lit(1))).alias("_place"))
-        placed = df.join(places, by).withColumn("_run", F.lit(self.run))
+        placed = df.join(F.broadcast(places), by).withColumn("_run", F.lit(self.run))
         (
             placed.hint("rebalance", "_place", by)
             .write.mode("overwrite")
