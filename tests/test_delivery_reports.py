@@ -7,8 +7,10 @@ import random
 from collections import defaultdict
 from datetime import date, datetime
 
-from transitlake.operators.delivery_reports import delivery_impact, delivery_profile, write_profiles
+from tests.conftest import plan_text
+from transitlake.operators.delivery_reports import delivery_impact, delivery_profile, stop_versions, write_profiles
 from transitlake.schema import MEASURES, RAW_COLUMNS, RAW_SCHEMA, STOP_KEY
+from transitlake.sources.deliveries import type_records
 
 FILES = [(5, datetime(2024, 1, 9)), (2, datetime(2024, 1, 8)), (1, datetime(2024, 1, 9)), (9, datetime(2024, 1, 10))]
 
@@ -69,3 +71,12 @@ def test_profile_compares_with_earlier_files(spark, tmp_path):
         (part,) = (tmp_path / "profiles" / f"file_id={file_id}").glob("part-*")
         document = json.loads(part.read_text())  # one document, whole
         assert document["records"] == expected[file_id, "Mode"][0] and len(document["columns"]) == 21
+
+
+def test_reports_sort_nothing_where_it_is_read(spark):
+    texts = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    landed = spark.createDataFrame([], f"file_id long, line_number int, raw_line string, malformed boolean, {texts}")
+    files = spark.createDataFrame([], "file_id long, delivered_at timestamp_ntz")
+    assert "SortAggregate" not in plan_text(delivery_profile(landed, files))
+    versions = plan_text(stop_versions(type_records(landed), files))
+    assert versions.rindex("Aggregate(") < versions.rindex("Exchange hashpartitioning(")

@@ -94,16 +94,18 @@ def delivery_profile(landed: DataFrame, files: DataFrame) -> DataFrame:
     Takes landed text records; malformed ones are left out, and so are files without any other.
     `Earlier_Null_Share` is NULL for the first file.
     """
-    texts = landed.where("NOT malformed").join(files.select(*DELIVERY), "file_id").select(*DELIVERY, *RAW_COLUMNS)
-    nulls = texts.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("Records"), *(F.count_if(F.col(c).isNull()).alias(c) for c in RAW_COLUMNS))
-    counts = nulls.unpivot([*DELIVERY, "Records"], RAW_COLUMNS, "Column_Name", "Nulls")
+    numbered = files.select(*DELIVERY, F.dense_rank().over(Window.orderBy(*DELIVERY)).alias("turn"))  # a row per file, so one task will do
+    texts = landed.where("NOT malformed").join(numbered, "file_id").select(*DELIVERY, "turn", *RAW_COLUMNS)
+    nulls = texts.groupBy(*DELIVERY, "turn").agg(F.count(F.lit(1)).alias("Records"), *(F.count_if(F.col(c).isNull()).alias(c) for c in RAW_COLUMNS))
+    counts = nulls.unpivot([*DELIVERY, "turn", "Records"], RAW_COLUMNS, "Column_Name", "Nulls")
     earlier = Window.partitionBy("Column_Name").orderBy(*DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("Earlier_Null_Share", F.sum("Nulls").over(earlier) / F.sum("Records").over(earlier))
-    # Each value belongs to the first file that has it; the smallest is found before anything is shuffled.
-    values = texts.unpivot(DELIVERY, RAW_COLUMNS, "Column_Name", "value").where("value IS NOT NULL")
-    first = values.groupBy("Column_Name", "value").agg(F.min(F.struct(*DELIVERY)).alias("first"))
-    new = first.groupBy(F.col("first.file_id").alias("file_id"), "Column_Name").agg(F.count(F.lit(1)).alias("New_Values"))
-    found = counts.join(new, ["file_id", "Column_Name"], "left").withColumn("New_Values", F.coalesce("New_Values", F.lit(0)))
+    # Each value belongs to the first file that has it. A file's turn is a plain number, whose least is
+    # found by hashing, with room for the distinct values only; that of a struct would sort every value.
+    values = texts.unpivot(["turn"], RAW_COLUMNS, "Column_Name", "value").where("value IS NOT NULL")
+    first = values.groupBy("Column_Name", "value").agg(F.min("turn").alias("turn"))
+    new = first.groupBy("turn", "Column_Name").agg(F.count(F.lit(1)).alias("New_Values"))
+    found = counts.join(new, ["turn", "Column_Name"], "left").withColumn("New_Values", F.coalesce("New_Values", F.lit(0)))
     return found.select("file_id", "Column_Name", "Records", "Nulls", "Earlier_Null_Share", "New_Values")
 
 
