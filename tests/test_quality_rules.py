@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from datetime import datetime
 
+from tests.conftest import plan_text
 from transitlake.operators import quality
+from transitlake.operators.quality import duplicate_rows
 
 SCHEMA = (
     "Stop_ID string, Stop_Name string, Date string, Time string, Line string, `Group` string, "
@@ -125,3 +127,10 @@ def test_trip_completeness_against_python(spark):
         repeats = len(trip_rows) - len(Counter(trip_rows))
         expect[key] = (len(trip_rows), len(seqs), lo, hi, lo == 1, gaps, repeats)
     assert got == expect
+
+
+def test_whole_rows_are_counted_after_they_are_dealt_out(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (None, "a"), (1, "a"), (1, None)], "n int, t string")
+    assert [tuple(r) for r in duplicate_rows(rows).collect()] == [(1, None, 3)]
+    plan = plan_text(duplicate_rows(rows))
+    assert plan.rindex("HashAggregate(") < plan.rindex("Exchange hashpartitioning(")

@@ -172,9 +172,19 @@ def station_attribute_conflicts(raw: DataFrame) -> DataFrame:
     return per_name.where((F.col("Coordinate_Variants") > 1) | (F.col("Chainage_Variants") > 1))
 
 
+def count_copies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Each distinct row of `cols` (NULLs equal) with its number of `Copies`.
+
+    Rows are dealt out before they are counted. Most differ, so counting where they are read would
+    hold nearly every row of a file in memory and save nothing. Copies of a row meet in one task,
+    where they take the room of one.
+    """
+    return df.select(*cols).repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("Copies"))
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Whole rows that occur more than once (NULLs equal), with their number of copies."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("Copies")).where(F.col("Copies") > 1)
+    return count_copies(df, df.columns).where(F.col("Copies") > 1)
 
 
 def trip_completeness(raw: DataFrame, by: Sequence[str] = TRIP) -> DataFrame:
