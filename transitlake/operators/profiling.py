@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlake.operators.quality import out_of_bounds, weekday_mismatch
+from transitlake.operators.quality import count_copies, out_of_bounds, weekday_mismatch
 from transitlake.schema import CATEGORY_COLUMNS, MEASURES, RANGE_COLUMNS
 
 
@@ -88,8 +88,7 @@ def numeric_ranges(df: DataFrame, cols: Iterable[str] = RANGE_COLUMNS) -> DataFr
 def duplicate_count(df: DataFrame, subset: Iterable[str] | None = None) -> DataFrame:
     """One row, `duplicate_rows`: rows minus distinct rows over `subset` (all columns by default), NULLs equal."""
     cols = list(df.columns if subset is None else subset)
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
+    return count_copies(df, cols).agg(F.coalesce(F.sum(F.col("Copies") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
 
 
 def category_values(df: DataFrame, cols: Iterable[str] = CATEGORY_COLUMNS) -> DataFrame:
